@@ -227,24 +227,6 @@ FROM typed_sales WHERE order_date IS NOT NULL AND ship_date IS NOT NULL
 GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE ship_date < order_date) > 0
 """)
 
-PARTITION_SKEW_REPORT_SQL = """
-WITH p AS (SELECT NULLIF(country, '') AS country, COUNT(*) AS n_rows FROM order_records GROUP BY 1),
-r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY n_rows DESC, country ASC NULLS LAST) AS rank_desc,
-             SUM(n_rows) OVER (ORDER BY n_rows DESC, country ASC NULLS LAST
-                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
-             SUM(n_rows) OVER () AS total FROM p)
-SELECT country, n_rows, n_rows / CAST(total AS DOUBLE) AS share,
-       CAST(rank_desc AS INTEGER) AS rank_desc, cum / CAST(total AS DOUBLE) AS cum_share
-FROM r
-"""
-
-COUNTRY_SPELLING_VARIANTS_SQL = """
-WITH v AS (SELECT lower(trim(country)) AS norm, country, COUNT(*) AS n_rows FROM order_records
-           WHERE country IS NOT NULL AND trim(country) <> '' GROUP BY 1, 2),
-c AS (SELECT *, COUNT(*) OVER (PARTITION BY norm) AS n_variants FROM v)
-SELECT norm, country, n_rows, n_variants FROM c WHERE n_variants >= 2
-"""
-
 VALIDATE_SALES_ROWS_SQL = with_typed("""
 SELECT source_file, line_no,
        CASE WHEN order_id IS NULL THEN 'no_order_id' WHEN country IS NULL THEN 'no_country'
