@@ -69,3 +69,13 @@ def filesystem(uri: str):
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), local_path(uri)
     return fs.FileSystem.from_uri(uri)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` and return the stored copy.
+
+    Used to cut lineage after steps with side effects or costly recomputation:
+    later actions read the stored rows instead of running the plan again.
+    """
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
