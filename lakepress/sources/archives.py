@@ -9,14 +9,11 @@ shuffled; only the per-entry metadata rows that come out are.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
 
-cloudpickle.register_pickle_by_value(filebytes)
-
 ENTRY_SCHEMA = (
     "path string, modification_time timestamp, n_bytes bigint, readable boolean, "
     "reason string, member_index int, member string, is_dir boolean, "

@@ -17,15 +17,12 @@ fields are null and other values are kept exactly.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
 from lakepress.session import stage
 
-cloudpickle.register_pickle_by_value(filebytes)
-
 # Columns of a sales export in the order of the declared layout.
 SALES_FIELDS = (
     "region", "country", "product_type", "channel", "priority", "order_date", "order_id",
