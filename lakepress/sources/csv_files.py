@@ -105,6 +105,40 @@ def tokenize(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     return src.mapInArrow(_tokenize_task(suffix), TOKEN_SCHEMA)
 
 
+def _summary_task(suffix: str):
+    def run(batches):
+        for batch in batches:
+            out = {k: [] for k in ("path", "status", "n_records", "n_rejected")}
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for i, path in enumerate(paths):
+                if not path.endswith(suffix):
+                    status, header, records = "skipped_name", None, []
+                else:
+                    status, _, _, header, records = filebytes.csv_file(contents[i].as_py())
+                width = len(header or [])
+                good = sum(1 for r in records if len(r) == width) if width else 0
+                out["path"].append(path)
+                out["status"].append(status)
+                out["n_records"].append(good)
+                out["n_rejected"].append(len(records) - good)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(out["path"], pa.string()),
+                batch.column("modification_time"),
+                pa.array(out["status"], pa.string()),
+                pa.array(out["n_records"], pa.int64()),
+                pa.array(out["n_rejected"], pa.int64()),
+            ], names=["path", "modification_time", "status", "n_records", "n_rejected"])
+    return run
+
+
+def file_summaries(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
+    """One row per file: status and accepted/ragged record counts (stateless, streamable)."""
+    src = files.select("path", "modification_time", "content")
+    return src.mapInArrow(_summary_task(suffix), "path string, modification_time timestamp, "
+                          "status string, n_records bigint, n_rejected bigint")
+
+
 class CsvTokens:
     """Staged token table of a set of CSV files and the views built on it."""
 
