@@ -101,13 +101,24 @@ def partition_fragments(spark: SparkSession, name: str) -> list[str]:
     return [r[0] for r in spark.sql(f"SHOW PARTITIONS {_quoted(name)}").collect()]
 
 
-def move_partitions(spark: SparkSession, name: str, key: str, new_root: str) -> None:
-    """Point every registered partition of ``name`` at its directory under ``new_root``.
+def move_partitions(spark: SparkSession, name: str, key: str, new_root: str,
+                    only_existing: bool = False) -> None:
+    """Point registered partitions of ``name`` at their directories under ``new_root``.
 
     Each switch is one catalog update, so a reader sees a partition's old files
-    or its new ones, never both; the partition list itself is unchanged.
+    or its new ones, never both; the partition list itself is unchanged. With
+    ``only_existing``, partitions without a directory under ``new_root`` keep
+    their location.
     """
+    present = None
+    if only_existing:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(new_root)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        present = {s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()}
     for fragment in partition_fragments(spark, name):
+        if present is not None and fragment not in present:
+            continue
         raw = fragment.split("=", 1)[1]
         value = "null" if raw == DEFAULT_PARTITION else _literal(unquote(raw))
         spark.sql(f"ALTER TABLE {_quoted(name)} PARTITION (`{key}` = {value}) "

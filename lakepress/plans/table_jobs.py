@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakepress.functions.typing import money_total, typed_columns
 from lakepress.operators import catalog, sinks
+from lakepress.operators.compaction import TARGET_FILE_BYTES, compact_table
 from lakepress.operators.merge import merge_into_partitioned
 from lakepress.plans.sales_quality import VERSION_COLUMNS, latest_versions, partition_value
 from lakepress.session import read_table, run_folder, stage
@@ -22,7 +23,6 @@ from lakepress.session import read_table, run_folder, stage
 TABLE = "sale_lake.partitions"
 KEY = "country"
 CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -182,36 +182,27 @@ def _location(spark: SparkSession, table: str) -> str | None:
     return rows[0][1] if rows else None
 
 
+def fragmented_table(spark: SparkSession, src: DataFrame, location: str, table: str) -> None:
+    """The sales table as many small writes leave it: files per source file and country."""
+    n_sources = src.select("source_file").distinct().count()
+    (src.repartition(max(1, n_sources), "source_file").write.mode("overwrite")
+        .partitionBy(KEY).parquet(location))
+    catalog.register_table(spark, table, location, sinks.as_table_schema(src.schema, [KEY]),
+                           [KEY], replace=True)
+
+
 def compact_partitions(spark: SparkSession, root: str, table: str = "sale_lake.compacted",
                        target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each country partition into few large files without changing a row.
 
-    The table is first built from one small write per source file. The compacted
-    copy goes to a new folder; each partition is then switched to it in the
-    catalog, one partition at a time, so readers see either the old or the new
-    files of a partition, never a mix.
+    The table is first built from one small write per source file, then
+    compacted (see :mod:`lakepress.operators.compaction`). Returns rows and
+    files per partition after the switch.
     """
     run = run_folder(spark, "compact")
-    src = records(spark, root)
-    location = f"{run}/partitions"
-    n_sources = src.select("source_file").distinct().count()
-    (src.repartition(max(1, n_sources), "source_file").write.mode("overwrite")
-        .partitionBy(KEY).parquet(location))
-    schema = sinks.as_table_schema(src.schema, [KEY])
-    catalog.register_table(spark, table, location, schema, [KEY], replace=True)
-    before = spark.table(table)
-    files = before.select(KEY, F.col("_metadata.file_path").alias("f"),
-                          F.col("_metadata.file_size").alias("b")).distinct()
-    sizes = files.groupBy(KEY).agg(F.sum("b").alias("bytes"))
-    want = sizes.select(F.col(KEY).alias("_k"),
-                        F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes))
-                        .cast("int").alias("n_out"))
-    salted = before.join(want, before[KEY].eqNullSafe(want["_k"]), "left").drop("_k")
-    salt = F.pmod(F.xxhash64("source_file", "line_no"), F.col("n_out"))
-    new_location = f"{run}/compacted"
-    (salted.withColumn("_salt", salt).repartition(KEY, "_salt").drop("_salt", "n_out")
-        .write.mode("error").partitionBy(KEY).parquet(new_location))
-    catalog.move_partitions(spark, table, KEY, new_location)
+    fragmented_table(spark, records(spark, root), f"{run}/partitions", table)
+    compact_table(spark, table, KEY, f"{run}/compacted", ["source_file", "line_no"],
+                  target_bytes)
     after = spark.table(table)
     return after.select(KEY, F.col("_metadata.file_path").alias("f")).groupBy(KEY).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("f").alias("n_files"))
