@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lakepress.functions.typing import money_total, typed_columns
 from lakepress.operators import catalog, sinks
-from lakepress.operators.compaction import TARGET_FILE_BYTES, compact_table
 from lakepress.operators.merge import merge_into_partitioned
 from lakepress.plans.sales_quality import VERSION_COLUMNS, latest_versions, partition_value
 from lakepress.session import read_table, run_folder, stage
@@ -182,32 +181,6 @@ def _location(spark: SparkSession, table: str) -> str | None:
     return rows[0][1] if rows else None
 
 
-def fragmented_table(spark: SparkSession, src: DataFrame, location: str, table: str) -> None:
-    """The sales table as many small writes leave it: files per source file and country."""
-    n_sources = src.select("source_file").distinct().count()
-    (src.repartition(max(1, n_sources), "source_file").write.mode("overwrite")
-        .partitionBy(KEY).parquet(location))
-    catalog.register_table(spark, table, location, sinks.as_table_schema(src.schema, [KEY]),
-                           [KEY], replace=True)
-
-
-def compact_partitions(spark: SparkSession, root: str, table: str = "sale_lake.compacted",
-                       target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each country partition into few large files without changing a row.
-
-    The table is first built from one small write per source file, then
-    compacted (see :mod:`lakepress.operators.compaction`). Returns rows and
-    files per partition after the switch.
-    """
-    run = run_folder(spark, "compact")
-    fragmented_table(spark, records(spark, root), f"{run}/partitions", table)
-    compact_table(spark, table, KEY, f"{run}/compacted", ["source_file", "line_no"],
-                  target_bytes)
-    after = spark.table(table)
-    return after.select(KEY, F.col("_metadata.file_path").alias("f")).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("f").alias("n_files"))
-
-
 def merge_order_corrections(spark: SparkSession, root: str,
                             cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Merge the later batch of sales files into the current-order table.

@@ -52,15 +52,6 @@ def test_query_partition_reads_one_partition(spark, data_dir):
     assert "PartitionFilters: [isnotnull(country" in plan and "Germany" in plan
 
 
-def test_compact_partitions(spark, data_dir):
-    root = os.path.join(data_dir, "odd")
-    rows = TJ.compact_partitions(spark, root).collect()
-    got = {r.country: r.n_rows for r in rows}
-    _, want = duck(root, TS.COMPACT_PARTITION_ROWS_SQL)
-    assert got == dict(want)
-    assert all(r.n_files == 1 for r in rows)
-
-
 def test_merge_is_idempotent(spark, data_dir, tmp_path):
     from lakepress.operators.merge import merge_into_partitioned
     from lakepress.plans.sales_quality import latest_versions
@@ -75,28 +66,3 @@ def test_merge_is_idempotent(spark, data_dir, tmp_path):
                                     str(tmp_path / "work"))
     assert len(before) == merged.count()
 
-
-def test_compaction_respects_file_bound(spark, data_dir, tmp_path):
-    import math
-
-    from pyspark.sql import functions as F
-
-    from lakepress.operators.compaction import compact_table
-
-    root = os.path.join(data_dir, "sf0.01")
-    src = TJ.records(spark, root)
-    TJ.fragmented_table(spark, src, str(tmp_path / "t"), "sale_lake.compact_bound")
-    before = sorted(map(tuple, spark.table("sale_lake.compact_bound").collect()))
-    plan = {r.country: r for r in compact_table(
-        spark, "sale_lake.compact_bound", "country", str(tmp_path / "c"),
-        ["source_file", "line_no"], target_bytes=40_000).collect()}
-    after_df = spark.table("sale_lake.compact_bound")
-    assert sorted(map(tuple, after_df.collect())) == before
-    files = after_df.select("country", F.col("_metadata.file_path").alias("f")) \
-        .groupBy("country").agg(F.count_distinct("f").alias("n")).collect()
-    assert any(plan[r.country].rewrite for r in files)
-    for r in files:
-        bound = max(1, math.ceil(plan[r.country].bytes / 40_000))
-        assert 1 <= r.n <= max(bound, plan[r.country].n_files)
-        if plan[r.country].rewrite:
-            assert r.n <= bound
