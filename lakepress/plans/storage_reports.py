@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakepress.functions.text import (
     PARTITION_PREFIX, norm_text, parent_prefix, partition_value_of_key, zone_of_key,
 )
-from lakepress.session import read_table
+from lakepress.session import read_table, run_folder, stage
 
 LANDING_BUCKET = "acme-salesdrop-raw"
 SMALL_FILE_BYTES = 1_048_576
@@ -134,7 +134,27 @@ def partition_status(registered: DataFrame, observed: DataFrame) -> DataFrame:
                     F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"))
 
 
+def marked_registry(registered: DataFrame, status: DataFrame) -> DataFrame:
+    """The partition registry with vanished partitions marked 'DEPRECATED'.
+
+    Rows are never removed; partitions that have data again return to 'ACTIVE'.
+    """
+    s = status.select(F.col("location").alias("_loc"), F.col("status").alias("_status"))
+    j = registered.join(s, registered["location"] == s["_loc"], "left")
+    state = F.when(F.col("_status") == "deprecated", "DEPRECATED") \
+        .when(F.col("_status") == "active", "ACTIVE").otherwise(F.col("state"))
+    return j.select(*[state.alias(c) if c == "state" else F.col(c) for c in registered.columns])
+
+
 def deprecate_missing(spark: SparkSession, root: str) -> DataFrame:
-    """Registered partitions against partition directories seen in the bucket."""
+    """Registered partitions against partition directories seen in the bucket.
+
+    The registry with its updated states is written to the run folder; no
+    registered partition is dropped.
+    """
+    run = run_folder(spark, "deprecate")
     registered = read_table(spark, root, "catalog_partitions")
-    return partition_status(registered, observed_partitions(listing(spark, root)))
+    status = stage(partition_status(registered, observed_partitions(listing(spark, root))),
+                   f"{run}/status")
+    marked_registry(registered, status).write.parquet(f"{run}/registry")
+    return status

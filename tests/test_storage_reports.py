@@ -26,3 +26,17 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, table_set, query, sql):
     root = os.path.join(data_dir, table_set)
     assert_same(query(spark, root), root, sql) > 0
+
+
+def test_registry_marks_without_dropping(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    registered = spark.read.parquet(f"{root}/catalog_partitions.parquet")
+    status = SR.deprecate_missing(spark, root)
+    marked = SR.marked_registry(registered, status)
+    assert marked.count() == registered.count()
+    states = {r.location: r.state for r in marked.collect()}
+    for r in status.collect():
+        if r.status == "deprecated":
+            assert states[r.location] == "DEPRECATED"
+        elif r.status == "active":
+            assert states[r.location] == "ACTIVE"
