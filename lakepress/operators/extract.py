@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
+from lakepress.session import join_small
 from lakepress.sources.archives import archive_entries
 
 CSV_ZONE_PREFIX = "data/csv"
@@ -91,7 +92,7 @@ def write_winners(archives: DataFrame, targets: DataFrame, zone_root: str) -> Da
     """
     plans = targets.where("winner").groupBy(F.col("path")).agg(
         F.collect_list(F.struct("member_index", "member", "target")).alias("winners"))
-    work = archives.select("path", "content").join(plans, "path")
+    work = join_small(archives.select("path", "content"), plans, "path")
     return work.mapInArrow(_write_winners_task(zone_root),
                            "target string, archive string, member string, size bigint, "
                            "sha256 string")

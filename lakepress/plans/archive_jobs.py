@@ -17,7 +17,7 @@ from lakepress.operators.extract import (
     resolve_targets, write_winners,
 )
 from lakepress.plans.event_reports import filter_landing_objects
-from lakepress.session import read_table, run_folder, stage
+from lakepress.session import join_small, read_table, run_folder, stage
 from lakepress.sources.archives import archive_entries
 
 LANDING_BUCKET = "acme-salesdrop-raw"
@@ -88,7 +88,7 @@ def quarantine_archives(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "quarantine")
     archives = landing(spark, root)
     rejects = stage(archive_problems(archive_entries(archives, verify=True)), f"{run}/rejects")
-    bad = archives.join(rejects.select("path"), "path", "left_semi")
+    bad = join_small(archives, rejects.select("path"), "path", "left_semi")
     stage(copy_objects(bad, "path", f"{run}/objects"), f"{run}/copied")
     return rejects
 
@@ -121,12 +121,16 @@ def archive_content_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("n_copies") >= 2)
 
 
+def archive_key_column(prefix: str = ARCHIVE_PREFIX):
+    """'<prefix>/<sha256 of content>/<base name of path>'."""
+    return F.concat_ws("/", F.lit(prefix), F.sha2("content", 256), base_name("path"))
+
+
 def archive_keys(archives: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """source, sha256, archive_key ('<prefix>/<sha256>/<base name>') and n_bytes."""
-    sha = F.sha2("content", 256)
     return archives.select(
-        F.col("path").alias("source"), sha.alias("sha256"),
-        F.concat_ws("/", F.lit(prefix), sha, base_name("path")).alias("archive_key"),
+        F.col("path").alias("source"), F.sha2("content", 256).alias("sha256"),
+        archive_key_column(prefix).alias("archive_key"),
         F.length("content").cast("bigint").alias("n_bytes"))
 
 
@@ -134,11 +138,9 @@ def archive_original_downloads(spark: SparkSession, root: str) -> DataFrame:
     """Copy every landing original to its content-addressed key; ledger read back."""
     run = run_folder(spark, "originals")
     archives = landing(spark, root)
-    keys = archive_keys(archives)
-    one_source = keys.groupBy("archive_key").agg(F.min("source").alias("path"))
-    to_copy = archives.join(one_source, "path").select("archive_key", "content")
+    to_copy = archives.select(archive_key_column().alias("archive_key"), "content")
     stage(copy_objects(to_copy, "archive_key", f"{run}/store"), f"{run}/copied")
-    return stage(keys, f"{run}/ledger")
+    return stage(archive_keys(archives), f"{run}/ledger")
 
 
 def archived_originals_check(spark: SparkSession, root: str,
@@ -159,14 +161,14 @@ def member_record_counts(spark: SparkSession, root: str) -> DataFrame:
     archives = landing(spark, root)
     entries = archive_entries(archives, verify=True)
     accepted = entries.where(F.col("reason").isNull()).select("path").distinct()
-    return csv_member_counts(archives.join(accepted, "path", "left_semi"))
+    return csv_member_counts(join_small(archives, accepted, "path", "left_semi"))
 
 
 def announced_archives(spark: SparkSession, root: str) -> DataFrame:
     """Landing archives named by a qualifying notification, each once."""
     announced = filter_landing_objects(spark, root).select(
         F.concat_ws("/", "bucket", "object_key").alias("path"))
-    return landing(spark, root).join(announced, "path", "left_semi")
+    return join_small(landing(spark, root), announced.distinct(), "path", "left_semi")
 
 
 def unzip_on_arrival(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,22 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Largest number of metadata rows shipped to every task as a broadcast join side.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a small metadata frame onto ``big`` without moving ``big``'s rows.
+
+    ``small`` is counted first; up to ``max_rows`` rows it is broadcast, so the
+    rows of ``big`` (for example file bytes) stay in the partitions of their
+    scan. Beyond that the join falls back to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

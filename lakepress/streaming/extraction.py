@@ -22,6 +22,7 @@ from lakepress.operators.extract import (
 )
 from lakepress.plans.event_reports import landing_objects
 from lakepress.plans.pipeline import convert_zone, table_totals
+from lakepress.session import join_small
 from lakepress.sources.archives import archive_entries
 from lakepress.sources.events import event_records
 from lakepress.streaming.jobs import _exists, _start
@@ -47,13 +48,13 @@ class ArchiveRegistry:
         """Validate and extract new ``archives``; returns the number of files written."""
         known = self.known_archives(batch_id)
         if known is not None:
-            archives = archives.join(known, "path", "left_anti")
+            archives = join_small(archives, known, "path", "left_anti")
         folder = f"{self.entries}/batch_id={batch_id}"
         archive_entries(archives, verify=True).write.mode("overwrite").parquet(folder)
         entries = self.spark.read.parquet(folder)
         rejects = archive_problems(entries)
         rejects.write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}")
-        bad = archives.join(rejects.select("path"), "path", "left_semi")
+        bad = join_small(archives, rejects.select("path"), "path", "left_semi")
         copy_objects(bad, "path", f"{self.root}/quarantine").write.mode("overwrite") \
             .parquet(f"{self.root}/quarantined/batch_id={batch_id}")
         everything = self.spark.read.parquet(self.entries).where(F.col("batch_id") <= batch_id)
@@ -103,7 +104,7 @@ def extract_from_events_stream(events: DataFrame, landing: DataFrame, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         announced = landing_objects(event_records(batch)).select(
             F.concat_ws("/", "bucket", "object_key").alias("path"))
-        archives = landing.join(announced.distinct(), "path", "left_semi")
+        archives = join_small(landing, announced.distinct(), "path", "left_semi")
         if registry.extract(archives, batch_id) and table:
             convert_zone(spark, registry.zone, f"{root}/convert/batch_id={batch_id}", table)
 
