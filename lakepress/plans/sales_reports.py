@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakepress.functions.typing import (
     money_total, month_start, typed_sales, utc_date,
 )
-from lakepress.session import read_table
+from lakepress.session import read_table, run_folder
 
 
 def sales_view(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -300,8 +300,24 @@ def ship_before_order_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_sales_rows(spark: SparkSession, root: str) -> DataFrame:
-    """First failed minimal rule per row (null when the row passes)."""
-    return sales_row_checks(sales_view(spark, root)).select("source_file", "line_no", "reason")
+    """First failed minimal rule per row (null when the row passes).
+
+    Accepted rows are written to an accepted table and failed rows, with their
+    reason, to a quarantine table, both in one run folder; the per-row verdicts
+    are read back from those two tables.
+    """
+    run = run_folder(spark, "validate_rows")
+    checked = sales_row_checks(sales_view(spark, root))
+    split_rows(checked, f"{run}/accepted", f"{run}/quarantine")
+    accepted = spark.read.schema(checked.schema).parquet(f"{run}/accepted")
+    failed = spark.read.schema(checked.schema).parquet(f"{run}/quarantine")
+    return accepted.unionByName(failed).select("source_file", "line_no", "reason")
+
+
+def split_rows(checked: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Write rows without a ``reason`` to one table and rows with one to another."""
+    checked.where(F.col("reason").isNull()).write.mode("error").parquet(accepted_path)
+    checked.where(F.col("reason").isNotNull()).write.mode("error").parquet(quarantine_path)
 
 
 def sales_row_checks(sales: DataFrame) -> DataFrame:

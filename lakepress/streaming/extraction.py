@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lakepress.operators.extract import (
     accepted_members, archive_problems, copy_objects, resolve_targets, write_winners,
 )
-from lakepress.plans.event_reports import landing_objects
+from lakepress.plans.event_reports import landing_objects, rejected_messages
 from lakepress.plans.pipeline import convert_zone, table_totals
 from lakepress.session import join_small
 from lakepress.sources.archives import archive_entries
@@ -102,6 +102,8 @@ def extract_from_events_stream(events: DataFrame, landing: DataFrame, checkpoint
     registry = ArchiveRegistry(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        rejected_messages(batch).write.mode("overwrite") \
+            .parquet(f"{root}/dead_letters/batch_id={batch_id}")
         announced = landing_objects(event_records(batch)).select(
             F.concat_ws("/", "bucket", "object_key").alias("path"))
         archives = join_small(landing, announced.distinct(), "path", "left_semi")
