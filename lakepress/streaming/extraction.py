@@ -21,10 +21,11 @@ from lakepress.operators.extract import (
     accepted_members, archive_problems, copy_objects, resolve_targets, write_winners,
 )
 from lakepress.plans.event_reports import landing_objects, rejected_messages
-from lakepress.plans.pipeline import convert_zone, table_totals
+from lakepress.plans.pipeline import table_totals
 from lakepress.session import join_small
 from lakepress.sources.archives import archive_entries
 from lakepress.sources.events import event_records
+from lakepress.streaming.conversion import IncrementalTable
 from lakepress.streaming.jobs import _exists, _start
 
 
@@ -64,6 +65,14 @@ class ArchiveRegistry:
         written.write.mode("overwrite").parquet(f"{self.root}/ledger/batch_id={batch_id}")
         return self.spark.read.parquet(f"{self.root}/ledger/batch_id={batch_id}").count()
 
+    def ledger(self, batch_id: int) -> DataFrame:
+        """Files written by one batch."""
+        return self.spark.read.parquet(f"{self.root}/ledger/batch_id={batch_id}")
+
+    def ledgers(self, up_to: int) -> DataFrame:
+        """Files written by all batches up to ``up_to``, with their batch id."""
+        return self.spark.read.parquet(f"{self.root}/ledger").where(F.col("batch_id") <= up_to)
+
     def members(self) -> DataFrame:
         """Every member seen so far with its target, digest and final status."""
         everything = self.spark.read.parquet(self.entries)
@@ -74,14 +83,20 @@ class ArchiveRegistry:
 
 
 def ingest_stream(archives: DataFrame, checkpoint: str, root: str, table: str) -> None:
-    """Extract and convert landing archives as they arrive (whole-file rows)."""
+    """Extract and convert landing archives as they arrive (whole-file rows).
+
+    After each batch that wrote files, only those files are converted and the
+    catalog view ``table`` is refreshed (see :mod:`lakepress.streaming.conversion`).
+    """
     spark = archives.sparkSession
     registry = ArchiveRegistry(spark, root)
+    output = IncrementalTable(spark, f"{root}/table", table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         zips = batch.where(F.regexp_extract("path", r"^[^/]*/(.*)$", 1).endswith(".zip"))
         if registry.extract(zips, batch_id):
-            convert_zone(spark, registry.zone, f"{root}/convert/batch_id={batch_id}", table)
+            output.convert(registry.zone, registry.ledger(batch_id), registry.ledgers(batch_id),
+                           batch_id)
 
     _start(archives.writeStream.foreachBatch(handle), checkpoint)
 
@@ -100,6 +115,7 @@ def extract_from_events_stream(events: DataFrame, landing: DataFrame, checkpoint
     """
     spark = events.sparkSession
     registry = ArchiveRegistry(spark, root)
+    output = IncrementalTable(spark, f"{root}/table", table) if table else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rejected_messages(batch).write.mode("overwrite") \
@@ -107,7 +123,8 @@ def extract_from_events_stream(events: DataFrame, landing: DataFrame, checkpoint
         announced = landing_objects(event_records(batch)).select(
             F.concat_ws("/", "bucket", "object_key").alias("path"))
         archives = join_small(landing, announced.distinct(), "path", "left_semi")
-        if registry.extract(archives, batch_id) and table:
-            convert_zone(spark, registry.zone, f"{root}/convert/batch_id={batch_id}", table)
+        if registry.extract(archives, batch_id) and output is not None:
+            output.convert(registry.zone, registry.ledger(batch_id), registry.ledgers(batch_id),
+                           batch_id)
 
     _start(events.writeStream.foreachBatch(handle), checkpoint)
