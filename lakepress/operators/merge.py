@@ -5,6 +5,10 @@ line) is greater. Only partitions that gain, lose or change a row are
 rewritten: their new contents are staged in a work folder and then swapped in
 with a dynamic partition overwrite, which leaves every other partition's files
 untouched. Re-running the same batch finds nothing to change and writes nothing.
+
+The target is never shuffled: the batch's keys, the touched partition values
+(one per partition, so always small) and the replaced keys are broadcast onto
+scans of the target, the keys behind a size check.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepress.operators.sinks import as_table_schema
+from lakepress.session import join_small
 
 VERSION = ("file_modified_at", "source_file", "line_no")
 
@@ -27,8 +32,9 @@ def merge_into_partitioned(spark: SparkSession, target_path: str, batch: DataFra
     columns = batch.columns
     target = spark.read.schema(schema).parquet(target_path).select(*columns)
     version = F.struct(*VERSION)
-    t = target.select(F.col(key).alias("_k"), version.alias("_tv"),
-                      F.col(partition).alias("_tp"))
+    batch_keys = batch.select(F.col(key).alias("_k"))
+    t = join_small(target.select(F.col(key).alias("_k"), version.alias("_tv"),
+                                 F.col(partition).alias("_tp")), batch_keys, "_k", "left_semi")
     b = batch.withColumn("_bv", version)
     joined = b.join(t, b[key] == t["_k"], "left")
     winners = joined.where(F.col("_tv").isNull() | (F.col("_bv") > F.col("_tv")))
@@ -41,8 +47,10 @@ def merge_into_partitioned(spark: SparkSession, target_path: str, batch: DataFra
         if touched.limit(1).count() == 0:
             return target
         replaced = changes.where("_replaces").select(F.col(key).alias("_rk"))
-        kept = target.join(touched, target[partition].eqNullSafe(touched["_p"]), "left_semi") \
-            .join(replaced, target[key] == replaced["_rk"], "left_anti")
+        in_touched = target.join(F.broadcast(touched),
+                                 target[partition].eqNullSafe(touched["_p"]), "left_semi")
+        kept = join_small(in_touched.withColumn("_rk", F.col(key)), replaced, "_rk",
+                          "left_anti").drop("_rk")
         fresh = kept.unionByName(changes.select(*columns))
         staged = f"{work}/touched"
         fresh.select(*schema.fieldNames()).write.mode("error").parquet(staged)
@@ -51,8 +59,8 @@ def merge_into_partitioned(spark: SparkSession, target_path: str, batch: DataFra
         emptied = touched.join(remaining, touched["_p"].eqNullSafe(remaining[partition]),
                                "left_anti").limit(1).count() > 0
         if emptied:
-            untouched = target.join(touched, target[partition].eqNullSafe(touched["_p"]),
-                                    "left_anti")
+            untouched = target.join(F.broadcast(touched),
+                                    target[partition].eqNullSafe(touched["_p"]), "left_anti")
             full = f"{work}/full"
             untouched.unionByName(stored.select(*columns)).select(*schema.fieldNames()) \
                 .write.mode("error").parquet(full)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
-from lakepress.session import stage
+from lakepress.session import join_small, stage
 
 # Columns of a sales export in the order of the declared layout.
 SALES_FIELDS = (
@@ -163,7 +163,7 @@ class CsvTokens:
             .select("path", "record_no", "fields")
         heads = self.readable_files().select("path", "header")
         n = F.size("fields")
-        return recs.join(heads, "path").withColumn("n_fields", n.cast("int")) \
+        return join_small(recs, heads, "path").withColumn("n_fields", n.cast("int")) \
             .withColumn("accepted", n == F.size("header"))
 
     def column_names(self) -> list[str]:
