@@ -48,6 +48,24 @@ def register_table(spark: SparkSession, name: str, location: str, schema: T.Stru
         sync_partitions(spark, name)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a catalog table, or None when it has none."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}") \
+        .where("col_name = 'Location'").collect()
+    return rows[0][1] if rows else None
+
+
+def same_location(a: str | None, b: str) -> bool:
+    """Whether two spellings of a location name the same folder."""
+    def norm(p):
+        p = p or ""
+        for scheme in ("file://", "file:"):
+            if p.startswith(scheme):
+                p = p[len(scheme):]
+        return p.rstrip("/")
+    return a is not None and norm(a) == norm(b)
+
+
 def sync_partitions(spark: SparkSession, name: str) -> None:
     """Add partitions found on storage; registered partitions are never dropped."""
     spark.catalog.recoverPartitions(name)

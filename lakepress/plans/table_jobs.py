@@ -156,7 +156,8 @@ def crawl_partitioned_output(spark: SparkSession, root: str,
     location = f"{run}/partitions"
     sinks.write_partitioned(src, location, [KEY])
     schema = sinks.as_table_schema(src.schema, [KEY])
-    if spark.catalog.tableExists(table) and _location(spark, table) == location:
+    if spark.catalog.tableExists(table) and \
+            catalog.same_location(catalog.table_location(spark, table), location):
         catalog.evolve_table(spark, table, schema)
     else:
         catalog.register_table(spark, table, location, schema, [KEY], replace=True)
@@ -176,11 +177,6 @@ def crawl_partitioned_output(spark: SparkSession, root: str,
     return spark.read.schema(status.schema).parquet(f"{run}/partition_states")
 
 
-def _location(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-    return rows[0][1] if rows else None
-
-
 def merge_order_corrections(spark: SparkSession, root: str,
                             cutoff: dt.datetime = CUTOFF) -> DataFrame:
     """Merge the later batch of sales files into the current-order table.
