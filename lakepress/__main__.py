@@ -63,13 +63,13 @@ def main(argv: list[str] | None = None) -> int:
                                    replace=True)
         counts.orderBy("sink", "country").show(1000, truncate=False)
     elif args.job == "extract":
-        from lakepress.plans.pipeline import extract_archives
+        from lakepress.plans.flow import extract_archives
 
         out = extract_archives(_whole_files(spark, args.landing_path, "*.zip"), args.output_path)
         out["rejects"].show(1000, truncate=False)
         print(f"extracted {out['ledger'].count()} files into {out['zone']}")
     else:
-        from lakepress.plans.pipeline import run_sales_etl
+        from lakepress.plans.flow import run_sales_etl
 
         archives = _whole_files(spark, args.landing_path, "*.zip")
         run_sales_etl(spark, archives, args.output_path, args.table) \

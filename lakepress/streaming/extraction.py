@@ -21,7 +21,7 @@ from lakepress.operators.extract import (
     accepted_members, archive_problems, copy_objects, resolve_targets, write_winners,
 )
 from lakepress.plans.event_reports import landing_objects, rejected_messages
-from lakepress.plans.pipeline import table_totals
+from lakepress.plans.flow import table_totals
 from lakepress.session import join_small
 from lakepress.sources.archives import archive_entries
 from lakepress.sources.events import event_records
