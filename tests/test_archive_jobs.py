@@ -132,3 +132,15 @@ def test_unzip_on_arrival(spark, root):
     for r in rows:
         statuses.setdefault(r.target, []).append(r.status)
     assert all(s.count("extracted") == 1 for s in statuses.values())
+
+
+@pytest.mark.parametrize("query,sql", [
+    (AJ.archive_content_duplicates, "ARCHIVE_CONTENT_DUPLICATES_SQL"),
+    (AJ.archive_original_downloads, "ARCHIVE_ORIGINAL_DOWNLOADS_SQL"),
+    (AJ.archived_originals_check, "ARCHIVED_ORIGINALS_CHECK_SQL"),
+], ids=["archive_content_duplicates", "archive_original_downloads", "archived_originals_check"])
+def test_matches_sql(spark, root, query, sql):
+    from lakepress.plans import archive_sql
+    from tests.compare import assert_same
+
+    assert assert_same(query(spark, root), root, getattr(archive_sql, sql)) >= 0

@@ -89,6 +89,7 @@ def test_partition_values_survive(spark, tmp_path):
 
 
 def test_archive_rules(spark):
+    # Made-up archives: good, unsafe, corrupted, truncated, empty and not a ZIP at all.
     inner = zip_bytes({"x.csv": b"h\n2\n"})
     good = zip_bytes({"dir/": b"", "dir/a.csv": b"h\n1\n", "notes.txt": b"n",
                       "inner.zip": inner, "x.gz": b"\x1f\x8b..."})
