@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
 from lakepress.session import join_small
-from lakepress.sources.archives import archive_entries
 
 CSV_ZONE_PREFIX = "data/csv"
 

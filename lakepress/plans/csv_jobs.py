@@ -88,12 +88,6 @@ def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
         F.max("clash").alias("collides"))
 
 
-def colliding_files(tokens: CsvTokens) -> DataFrame:
-    """Files whose header maps two raw names to one column name."""
-    files = tokens.readable_files()
-    return files.where(F.size(F.array_distinct("header")) < F.size("header")).select("path")
-
-
 def evolve_schema(spark: SparkSession, root: str, table: str = "sale_lake.evolving") -> DataFrame:
     """Two loads into one partitioned table; the second adds ``discount_code``.
 

@@ -8,7 +8,6 @@ local-mode session with no such setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,17 +59,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def filesystem(uri: str):
-    """A ``pyarrow.fs`` filesystem and path for ``uri`` (local paths included)."""
-    from pyarrow import fs
-
-    if "://" not in uri and not uri.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.abspath(uri)
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), local_path(uri)
-    return fs.FileSystem.from_uri(uri)
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet at ``path`` and return the stored copy.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
 
@@ -75,11 +74,3 @@ def archive_entries(archives: DataFrame, verify: bool = False) -> DataFrame:
     src = archives.select("path", "modification_time", "content")
     return src.mapInArrow(_entries_task(verify), ENTRY_SCHEMA)
 
-
-def archive_summary(entries: DataFrame) -> DataFrame:
-    """One row per archive: path, modification_time, n_bytes, readable, reason."""
-    return entries.groupBy("path").agg(
-        F.first("modification_time").alias("modification_time"),
-        F.first("n_bytes").alias("n_bytes"),
-        F.first("readable").alias("readable"),
-        F.first("reason").alias("reason"))
