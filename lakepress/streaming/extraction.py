@@ -2,9 +2,9 @@
 
 Archives (or the notifications announcing them) arrive in micro-batches. Each
 batch validates its new archives, records their members in a member registry
-(Parquet, one folder per batch id) and resolves targets over the whole
-registry, so the member of the latest archive wins whatever order archives
-arrive in. Only members that win at that point are written; a later winner
+(Parquet, one folder per batch id) and resolves the targets it touches against
+every registered member of those targets, so the member of the latest archive
+wins whatever order archives arrive in. Only members that win at that point are written; a later winner
 overwrites the file of an earlier one. After a batch that wrote something, the
 CSV zone is converted again and the catalog table refreshed.
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepress.operators.extract import (
-    accepted_members, archive_problems, copy_objects, resolve_targets, write_winners,
+    accepted_members, archive_problems, copy_objects, resolve_targets, target_of, write_winners,
 )
 from lakepress.plans.event_reports import landing_objects, rejected_messages
 from lakepress.plans.flow import table_totals
@@ -58,8 +58,11 @@ class ArchiveRegistry:
         bad = join_small(archives, rejects.select("path"), "path", "left_semi")
         copy_objects(bad, "path", f"{self.root}/quarantine").write.mode("overwrite") \
             .parquet(f"{self.root}/quarantined/batch_id={batch_id}")
+        touched = accepted_members(entries).select(target_of("member").alias("_t")).distinct()
         everything = self.spark.read.parquet(self.entries).where(F.col("batch_id") <= batch_id)
-        targets = resolve_targets(accepted_members(everything).drop("batch_id"))
+        rivals = join_small(accepted_members(everything).drop("batch_id")
+                            .withColumn("_t", target_of("member")), touched, "_t", "left_semi")
+        targets = resolve_targets(rivals.drop("_t"))
         fresh = targets.join(entries.select("path").distinct(), "path", "left_semi")
         written = write_winners(archives, fresh, self.zone)
         written.write.mode("overwrite").parquet(f"{self.root}/ledger/batch_id={batch_id}")

@@ -137,3 +137,27 @@ def test_notification_rules(spark):
     assert out == {("m1", 0): ("data/My Fileé.zip", None), ("m1", 1): ("data/b.zip", None),
                    ("m2", 0): (None, "bad_key"), ("m3", None): (None, "no_records"),
                    ("m4", None): (None, "no_records"), ("m5", None): (None, "no_records")}
+
+
+def test_landing_stream_ingests_each_archive_once(spark, tmp_path):
+    from lakepress.streaming.extraction import ArchiveRegistry, ingest_stream
+    from lakepress.streaming.sources import landing_stream
+
+    # Made-up landing bucket: two exports arriving in two rounds, one member name shared.
+    landing = tmp_path / "landing" / "bkt" / "data"
+    landing.mkdir(parents=True)
+    (landing / "a.zip").write_bytes(zip_bytes({"Kenya sales.csv": b"Country,Units\nKenya,2\n"}))
+    root, table = str(tmp_path / "job"), "sale_lake.edge_stream"
+    ingest_stream(landing_stream(spark, str(tmp_path / "landing")), str(tmp_path / "ckpt"),
+                  root, table)
+    (landing / "b.zip").write_bytes(zip_bytes({"Kenya sales.csv": b"Country,Units\nKenya,5\n",
+                                               "Peru sales.csv": b"Country,Units\nPeru,1\n"}))
+    for _ in range(2):
+        ingest_stream(landing_stream(spark, str(tmp_path / "landing")), str(tmp_path / "ckpt"),
+                      root, table)
+    rows = sorted((r.country, r.units) for r in spark.table(table).collect())
+    assert rows == [("Kenya", "5"), ("Peru", "1")]
+    members = ArchiveRegistry(spark, root).members().collect()
+    assert sorted((r.member, r.status) for r in members) == [
+        ("Kenya sales.csv", "extracted"), ("Kenya sales.csv", "superseded"),
+        ("Peru sales.csv", "extracted")]
