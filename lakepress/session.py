@@ -86,3 +86,18 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Whole-file rows spread over the cluster when their scan yields too few tasks.
+
+    A file listing gives one task per split of files, which is plenty at scale;
+    a table of whole-file rows stored in a few large row groups would leave all
+    per-file work to a few tasks, so such input is dealt out round-robin.
+    """
+    if df.isStreaming:
+        return df
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakepress.functions import filebytes
+from lakepress.session import spread
 
 ENTRY_SCHEMA = (
     "path string, modification_time timestamp, n_bytes bigint, readable boolean, "
@@ -71,6 +72,6 @@ def archive_entries(archives: DataFrame, verify: bool = False) -> DataFrame:
     With ``verify`` each entry is decompressed: its CRC is checked and ``size``
     and ``sha256`` describe the actual member bytes.
     """
-    src = archives.select("path", "modification_time", "content")
+    src = spread(archives.select("path", "modification_time", "content"))
     return src.mapInArrow(_entries_task(verify), ENTRY_SCHEMA)
 

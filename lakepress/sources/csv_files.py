@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
-from lakepress.session import join_small, stage
+from lakepress.session import join_small, spread, stage
 
 # Columns of a sales export in the order of the declared layout.
 SALES_FIELDS = (
@@ -101,7 +101,7 @@ def tokenize(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     A file row has ``record_no`` null and carries status, flags and header; a
     record row carries ``record_no`` (1-based) and its ``fields``.
     """
-    src = files.select("path", "modification_time", "length", "content")
+    src = spread(files.select("path", "modification_time", "length", "content"))
     return src.mapInArrow(_tokenize_task(suffix), TOKEN_SCHEMA)
 
 
@@ -134,7 +134,7 @@ def _summary_task(suffix: str):
 
 def file_summaries(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     """One row per file: status and accepted/ragged record counts (stateless, streamable)."""
-    src = files.select("path", "modification_time", "content")
+    src = spread(files.select("path", "modification_time", "content"))
     return src.mapInArrow(_summary_task(suffix), "path string, modification_time timestamp, "
                           "status string, n_records bigint, n_rejected bigint")
 
