@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
                                    replace=True)
         counts.orderBy("sink", "country").show(1000, truncate=False)
     elif args.job == "extract":
-        from lakepress.plans.flow import extract_archives
+        from lakepress.operators.extract import extract_archives
 
         out = extract_archives(_whole_files(spark, args.landing_path, "*.zip"), args.output_path)
         out["rejects"].show(1000, truncate=False)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakepress.functions.text import base_name
 from lakepress.operators.extract import (
     CSV_ZONE_PREFIX, accepted_members, archive_problems, copy_objects, csv_member_counts,
-    resolve_targets, write_winners,
+    extract_archives, resolve_targets, write_winners,
 )
 from lakepress.plans.event_reports import filter_landing_objects
 from lakepress.session import join_small, read_table, run_folder, stage
@@ -184,17 +184,10 @@ def unzip_on_arrival(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction(spark: SparkSession, root: str, run: str) -> dict[str, DataFrame]:
     """Run the extraction job into ``run``; returns its stored outputs by name."""
-    archives = announced_archives(spark, root)
-    entries = stage(archive_entries(archives, verify=True), f"{run}/entries")
-    rejects = stage(archive_problems(entries), f"{run}/rejects")
     announced = filter_landing_objects(spark, root).select(
         F.concat_ws("/", "bucket", "object_key").alias("path"))
     missing = stage(announced.join(landing(spark, root).select("path"), "path", "left_anti"),
                     f"{run}/announced_missing")
-    targets = resolve_targets(accepted_members(entries))
-    ledger = stage(write_winners(archives, targets, f"{run}/zone"), f"{run}/ledger")
-    members = targets.select(
-        F.col("path").alias("archive"), "member_index", "member", "target", "size", "sha256",
-        F.when(F.col("winner"), "extracted").otherwise("superseded").alias("status"))
-    return {"members": members, "ledger": ledger, "rejects": rejects,
-            "announced_missing": missing, "zone": f"{run}/zone"}
+    out = extract_archives(announced_archives(spark, root), run)
+    out["announced_missing"] = missing
+    return out

@@ -4,9 +4,10 @@ Archives (or the notifications announcing them) arrive in micro-batches. Each
 batch validates its new archives, records their members in a member registry
 (Parquet, one folder per batch id) and resolves the targets it touches against
 every registered member of those targets, so the member of the latest archive
-wins whatever order archives arrive in. Only members that win at that point are written; a later winner
-overwrites the file of an earlier one. After a batch that wrote something, the
-CSV zone is converted again and the catalog table refreshed.
+wins whatever order archives arrive in. Only members that win at that point
+are written; a later winner overwrites the file of an earlier one. After a
+batch that wrote something, the files it wrote are converted and the catalog
+view refreshed (see :mod:`lakepress.streaming.conversion`).
 
 A replayed batch rewrites its own registry folder and the same files, so it
 changes nothing; archives already in the registry are never extracted again.
