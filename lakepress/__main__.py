@@ -27,6 +27,11 @@ def _whole_files(spark: SparkSession, path: str, glob: str):
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+def _listing(spark: SparkSession, path: str, glob: str):
+    """Path, time and size of matching files; their bytes are read later, by the tasks."""
+    return _whole_files(spark, path, glob).select("path", "modification_time", "length")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lakepress")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -65,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "extract":
         from lakepress.operators.extract import extract_archives
 
-        out = extract_archives(_whole_files(spark, args.landing_path, "*.zip"), args.output_path)
+        out = extract_archives(_listing(spark, args.landing_path, "*.zip"), args.output_path)
         out["rejects"].show(1000, truncate=False)
         print(f"extracted {out['ledger'].count()} files into {out['zone']}")
     else:

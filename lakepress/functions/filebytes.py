@@ -53,17 +53,21 @@ def member_digest(zf: zipfile.ZipFile, info: zipfile.ZipInfo):
 
 
 def inspect_zip(content: bytes | None, verify: bool):
-    """Check one archive and describe its entries.
+    """Check one archive held in memory; see :func:`inspect_archive`."""
+    if not content:
+        return False, "empty", []
+    return inspect_archive(open_zip(content), verify)
+
+
+def inspect_archive(zf: zipfile.ZipFile | None, verify: bool):
+    """Check one opened archive and describe its entries.
 
     Returns ``(readable, reason, entries)``. ``reason`` is the first that applies
-    of 'empty', 'unreadable', 'unsafe_path' and 'corrupt' (the last only when
+    of 'unreadable', 'unsafe_path' and 'corrupt' (the last only when
     ``verify``), else None. Each entry is ``(index, name, is_dir,
     compressed_size, size, sha256, error)``; with ``verify`` every entry is fully
     decompressed, which checks its stored CRC and gives its digest.
     """
-    if not content:
-        return False, "empty", []
-    zf = open_zip(content)
     if zf is None:
         return False, "unreadable", []
     with zf:
@@ -87,6 +91,44 @@ def inspect_zip(content: bytes | None, verify: bool):
     return True, reason, entries
 
 
+def stored_size(uri: str) -> int:
+    """Size in bytes of a stored object."""
+    filesystem, path = _filesystem(uri)
+    return filesystem.get_file_info(path).size or 0
+
+
+def open_zip_at(uri: str):
+    """A ``ZipFile`` reading the stored object ``uri`` with seeks (no full download).
+
+    None when the object holds no readable ZIP directory.
+    """
+    filesystem, path = _filesystem(uri)
+    handle = filesystem.open_input_file(path)
+    try:
+        return zipfile.ZipFile(handle)
+    except Exception:
+        handle.close()
+        return None
+
+
+def copy_stored(uri: str, root: str, relative: str) -> None:
+    """Copy the stored object ``uri`` unchanged to ``root/relative`` via a temporary name."""
+    src_fs, src = _filesystem(uri)
+    filesystem, base = _filesystem(root)
+    final = _join(base, relative)
+    parent = final.rsplit("/", 1)[0]
+    filesystem.create_dir(parent, recursive=True)
+    temporary = f"{parent}/.{uuid.uuid4().hex}.tmp"
+    with src_fs.open_input_stream(src, compression=None) as source, \
+            filesystem.open_output_stream(temporary, compression=None) as dst:
+        while True:
+            chunk = source.read(CHUNK)
+            if not chunk:
+                break
+            dst.write(chunk)
+    filesystem.move(temporary, final)
+
+
 def _join(root: str, relative: str) -> str:
     return root.rstrip("/") + "/" + relative
 
@@ -139,6 +181,8 @@ def _filesystem(uri: str):
         return pafs.LocalFileSystem(), uri[len("file:"):]
     if "://" not in uri:
         return pafs.LocalFileSystem(), os.path.abspath(uri)
+    if uri.startswith("s3a://") or uri.startswith("s3n://"):
+        uri = "s3://" + uri.split("://", 1)[1]
     return pafs.FileSystem.from_uri(uri)
 
 

@@ -40,6 +40,11 @@ def accepted_members(entries: DataFrame) -> DataFrame:
                          & ~F.col("is_dir"))
 
 
+def storage_key(path: str):
+    """A path as a relative key: scheme and leading slashes removed."""
+    return F.regexp_replace(F.col(path), r"^([A-Za-z][A-Za-z0-9+.-]*:)?/*", "")
+
+
 def target_of(member, prefix: str | None = CSV_ZONE_PREFIX):
     m = F.col(member) if isinstance(member, str) else member
     if not prefix:
@@ -63,10 +68,11 @@ def _write_winners_task(zone_root: str):
         for batch in batches:
             out = {"target": [], "archive": [], "member": [], "size": [], "sha256": []}
             paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
+            contents = batch.column("content") if "content" in batch.schema.names else None
             plans = batch.column("winners").to_pylist()
             for i, path in enumerate(paths):
-                zf = filebytes.open_zip(contents[i].as_py())
+                zf = filebytes.open_zip(contents[i].as_py()) if contents is not None \
+                    else filebytes.open_zip_at(path)
                 if zf is None:
                     raise ValueError(f"archive no longer readable: {path}")
                 with zf:
@@ -92,7 +98,8 @@ def write_winners(archives: DataFrame, targets: DataFrame, zone_root: str) -> Da
     """
     plans = targets.where("winner").groupBy(F.col("path")).agg(
         F.collect_list(F.struct("member_index", "member", "target")).alias("winners"))
-    work = join_small(archives.select("path", "content"), plans, "path")
+    cols = ["path"] + (["content"] if "content" in archives.columns else [])
+    work = join_small(archives.select(*cols), plans, "path")
     return work.mapInArrow(_write_winners_task(zone_root),
                            "target string, archive string, member string, size bigint, "
                            "sha256 string")
@@ -102,10 +109,14 @@ def _copy_task(root: str, key_column: str):
     def run(batches):
         for batch in batches:
             keys = batch.column(key_column).to_pylist()
-            contents = batch.column("content")
+            by_path = "content" not in batch.schema.names
+            sources = batch.column("path").to_pylist() if by_path else batch.column("content")
             written = []
             for i, key in enumerate(keys):
-                filebytes.write_bytes(contents[i].as_py() or b"", root, key)
+                if by_path:
+                    filebytes.copy_stored(sources[i], root, key)
+                else:
+                    filebytes.write_bytes(sources[i].as_py() or b"", root, key)
                 written.append(key)
             yield pa.RecordBatch.from_pydict({key_column: written},
                                              schema=pa.schema([(key_column, pa.string())]))
@@ -113,8 +124,16 @@ def _copy_task(root: str, key_column: str):
 
 
 def copy_objects(objects: DataFrame, key_column: str, root: str) -> DataFrame:
-    """Copy each row's ``content`` unchanged to ``root/<key>``; one row per copy."""
-    return objects.select(key_column, "content").mapInArrow(
+    """Copy each object unchanged to ``root/<key>``; one row per copy.
+
+    The bytes come from the ``content`` column, or, without one, from the
+    stored object named by ``path``.
+    """
+    if key_column == "path":
+        objects = objects.withColumn("_key", F.col("path"))
+        return copy_objects(objects, "_key", root).withColumnRenamed("_key", "path")
+    source = "content" if "content" in objects.columns else "path"
+    return objects.select(key_column, source).mapInArrow(
         _copy_task(root, key_column), f"{key_column} string")
 
 
@@ -123,9 +142,10 @@ def _csv_member_counts_task():
         for batch in batches:
             out = {"archive": [], "member": [], "n_records": [], "n_rejected": []}
             paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
+            contents = batch.column("content") if "content" in batch.schema.names else None
             for i, path in enumerate(paths):
-                zf = filebytes.open_zip(contents[i].as_py())
+                zf = filebytes.open_zip(contents[i].as_py()) if contents is not None \
+                    else filebytes.open_zip_at(path)
                 if zf is None:
                     continue
                 with zf:
@@ -149,7 +169,8 @@ def _csv_member_counts_task():
 
 def csv_member_counts(archives: DataFrame) -> DataFrame:
     """Accepted and ragged CSV records of every '.csv' member of the given archives."""
-    return archives.select("path", "content").mapInArrow(
+    cols = ["path"] + (["content"] if "content" in archives.columns else [])
+    return archives.select(*cols).mapInArrow(
         _csv_member_counts_task(),
         "archive string, member string, n_records bigint, n_rejected bigint")
 
@@ -160,8 +181,9 @@ def extract_archives(archives: DataFrame, run: str, on_error: str = "quarantine"
     rejects = stage(archive_problems(entries), f"{run}/rejects")
     if on_error == "fail" and rejects.limit(1).count():
         raise RuntimeError(f"rejected archives; see {run}/rejects")
-    bad = join_small(archives, rejects.select("path"), "path", "left_semi")
-    stage(copy_objects(bad, "path", f"{run}/quarantine"), f"{run}/quarantined")
+    bad = join_small(archives, rejects.select("path"), "path", "left_semi") \
+        .withColumn("quarantine_key", storage_key("path"))
+    stage(copy_objects(bad, "quarantine_key", f"{run}/quarantine"), f"{run}/quarantined")
     targets = resolve_targets(accepted_members(entries))
     ledger = stage(write_winners(archives, targets, f"{run}/zone"), f"{run}/ledger")
     members = targets.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakepress.functions.text import base_name
 from lakepress.operators.extract import (
     CSV_ZONE_PREFIX, accepted_members, archive_problems, copy_objects, csv_member_counts,
-    extract_archives, resolve_targets, write_winners,
+    extract_archives, resolve_targets, storage_key, write_winners,
 )
 from lakepress.plans.event_reports import filter_landing_objects
 from lakepress.session import join_small, read_table, run_folder, stage
@@ -89,7 +89,8 @@ def quarantine_archives(spark: SparkSession, root: str) -> DataFrame:
     archives = landing(spark, root)
     rejects = stage(archive_problems(archive_entries(archives, verify=True)), f"{run}/rejects")
     bad = join_small(archives, rejects.select("path"), "path", "left_semi")
-    stage(copy_objects(bad, "path", f"{run}/objects"), f"{run}/copied")
+    keyed = bad.withColumn("quarantine_key", storage_key("path"))
+    stage(copy_objects(keyed, "quarantine_key", f"{run}/objects"), f"{run}/copied")
     return rejects
 
 

@@ -26,19 +26,25 @@ def _entries_task(verify: bool):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             mtimes = batch.column("modification_time")
-            contents = batch.column("content")
+            contents = batch.column("content") if "content" in batch.schema.names else None
             out = {k: [] for k in ("path", "n_bytes", "readable", "reason", "member_index",
                                    "member", "is_dir", "compressed_size", "size", "sha256",
                                    "entry_error")}
             take = []
             for i, path in enumerate(paths):
-                content = contents[i].as_py()
-                readable, reason, entries = filebytes.inspect_zip(content, verify)
+                if contents is not None:
+                    content = contents[i].as_py()
+                    n_bytes = len(content or b"")
+                    readable, reason, entries = filebytes.inspect_zip(content, verify)
+                else:
+                    n_bytes = filebytes.stored_size(path)
+                    readable, reason, entries = (False, "empty", []) if n_bytes == 0 else \
+                        filebytes.inspect_archive(filebytes.open_zip_at(path), verify)
                 rows = entries or [(None,) * 7]
                 for e in rows:
                     take.append(i)
                     out["path"].append(path)
-                    out["n_bytes"].append(len(content or b""))
+                    out["n_bytes"].append(n_bytes)
                     out["readable"].append(readable)
                     out["reason"].append(reason)
                     for key, value in zip(("member_index", "member", "is_dir", "compressed_size",
@@ -71,7 +77,13 @@ def archive_entries(archives: DataFrame, verify: bool = False) -> DataFrame:
     'unsafe_path', and with ``verify`` also 'corrupt'), null for a good archive.
     With ``verify`` each entry is decompressed: its CRC is checked and ``size``
     and ``sha256`` describe the actual member bytes.
+
+    Without a ``content`` column (for example a ``binaryFile`` listing that
+    selects only path and time, which reads no bytes) each task opens its
+    archives from storage by path and reads them with seeks, so archives of any
+    size work and their bytes never pass through Spark rows.
     """
-    src = spread(archives.select("path", "modification_time", "content"))
+    cols = ["path", "modification_time"] + (["content"] if "content" in archives.columns else [])
+    src = spread(archives.select(*cols))
     return src.mapInArrow(_entries_task(verify), ENTRY_SCHEMA)
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepress.operators.extract import (
-    accepted_members, archive_problems, copy_objects, resolve_targets, target_of, write_winners,
+    accepted_members, archive_problems, copy_objects, resolve_targets, storage_key, target_of,
+    write_winners,
 )
 from lakepress.plans.event_reports import landing_objects, rejected_messages
 from lakepress.plans.flow import table_totals
@@ -57,7 +58,8 @@ class ArchiveRegistry:
         rejects = archive_problems(entries)
         rejects.write.mode("overwrite").parquet(f"{self.rejects}/batch_id={batch_id}")
         bad = join_small(archives, rejects.select("path"), "path", "left_semi")
-        copy_objects(bad, "path", f"{self.root}/quarantine").write.mode("overwrite") \
+        copy_objects(bad.withColumn("quarantine_key", storage_key("path")), "quarantine_key",
+                     f"{self.root}/quarantine").write.mode("overwrite") \
             .parquet(f"{self.root}/quarantined/batch_id={batch_id}")
         touched = accepted_members(entries).select(target_of("member").alias("_t")).distinct()
         everything = self.spark.read.parquet(self.entries).where(F.col("batch_id") <= batch_id)

@@ -20,13 +20,19 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def landing_stream(spark: SparkSession, path: str, glob: str = "*.zip",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Whole-file rows ``(path, modification_time, length, content)`` of arriving files."""
+                   max_files_per_trigger: int | None = None,
+                   with_bytes: bool = True) -> DataFrame:
+    """Rows ``(path, modification_time, length[, content])`` of arriving files.
+
+    With ``with_bytes=False`` the file bytes are not read into rows; the
+    archive steps then open each file from storage themselves.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
         .option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
+    df = reader.load(path).withColumnRenamed("modificationTime", "modification_time")
+    return df if with_bytes else df.select("path", "modification_time", "length")
 
 
 def record_stream(spark: SparkSession, path: str, schema: T.StructType,

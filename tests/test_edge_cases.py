@@ -148,16 +148,44 @@ def test_landing_stream_ingests_each_archive_once(spark, tmp_path):
     landing.mkdir(parents=True)
     (landing / "a.zip").write_bytes(zip_bytes({"Kenya sales.csv": b"Country,Units\nKenya,2\n"}))
     root, table = str(tmp_path / "job"), "sale_lake.edge_stream"
-    ingest_stream(landing_stream(spark, str(tmp_path / "landing")), str(tmp_path / "ckpt"),
-                  root, table)
+    ingest_stream(landing_stream(spark, str(tmp_path / "landing"), with_bytes=False),
+                  str(tmp_path / "ckpt"), root, table)
     (landing / "b.zip").write_bytes(zip_bytes({"Kenya sales.csv": b"Country,Units\nKenya,5\n",
                                                "Peru sales.csv": b"Country,Units\nPeru,1\n"}))
     for _ in range(2):
-        ingest_stream(landing_stream(spark, str(tmp_path / "landing")), str(tmp_path / "ckpt"),
-                      root, table)
+        ingest_stream(landing_stream(spark, str(tmp_path / "landing"), with_bytes=False),
+                      str(tmp_path / "ckpt"), root, table)
     rows = sorted((r.country, r.units) for r in spark.table(table).collect())
     assert rows == [("Kenya", "5"), ("Peru", "1")]
     members = ArchiveRegistry(spark, root).members().collect()
     assert sorted((r.member, r.status) for r in members) == [
         ("Kenya sales.csv", "extracted"), ("Kenya sales.csv", "superseded"),
         ("Peru sales.csv", "extracted")]
+
+
+def test_archives_read_by_path_match_rows(spark, tmp_path):
+    from lakepress.operators.extract import extract_archives
+
+    # Made-up landing objects, once as whole-file rows and once as stored files.
+    items = [("a.zip", zip_bytes({"x.csv": b"h\n1\n", "d/": b""})),
+             ("b.zip", zip_bytes({"x.csv": b"h\n2\n", "../y.csv": b"h\n"})),
+             ("c.zip", b"not a zip"), ("e.zip", b"")]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, data in items:
+        (landing / name).write_bytes(data)
+    listing = spark.read.format("binaryFile").load(str(landing)) \
+        .select("path", F.col("modificationTime").alias("modification_time"), "length")
+    by_path = extract_archives(listing, str(tmp_path / "p"))
+    rows = files_df(spark, [(f"file:{landing}/{n}", d) for n, d in items])
+    by_rows = extract_archives(rows, str(tmp_path / "r"))
+    def key(df):
+        return sorted((r.path.rsplit("/", 1)[-1], r.reason) for r in df.collect())
+    # A file listing leaves out zero-byte objects; the listing reconciliation reports those.
+    assert key(by_rows["rejects"]) == [
+        ("b.zip", "unsafe_path"), ("c.zip", "unreadable"), ("e.zip", "empty")]
+    assert key(by_path["rejects"]) == key(by_rows["rejects"])[:2]
+    assert [(r.target, r.sha256) for r in by_path["ledger"].collect()] == \
+        [(r.target, r.sha256) for r in by_rows["ledger"].collect()]
+    assert (tmp_path / "p" / "zone" / "data" / "csv" / "x.csv").read_bytes() == b"h\n1\n"
+    assert (tmp_path / "p" / "quarantine").exists()
