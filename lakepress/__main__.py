@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
 
         work = args.work_path or args.target_path.rstrip("/") + "_work"
         rejects = args.rejects_path or args.target_path.rstrip("/") + "_rejects"
-        counts = sinks.convert_files(spark, _whole_files(spark, args.source_path, "*.csv"),
+        counts = sinks.convert_files(spark, _listing(spark, args.source_path, "*.csv"),
                                      args.target_path, args.partition_path, rejects, work,
                                      mode=args.mode)
         if args.table:

@@ -13,6 +13,7 @@ import codecs
 import csv
 import hashlib
 import io
+import itertools
 import os
 import uuid
 import zipfile
@@ -230,3 +231,61 @@ def csv_file(content: bytes | None):
         return "header_only", has_bom, crlf, [], []
     header, records = rows[0], rows[1:]
     return ("ok" if records else "header_only"), has_bom, crlf, header, records
+
+
+def stream_opener(content: bytes | None = None, uri: str | None = None):
+    """A function returning a fresh binary stream over in-memory bytes or a stored object."""
+    if uri is None:
+        return lambda: io.BytesIO(content or b"")
+
+    def open_stored():
+        filesystem, path = _filesystem(uri)
+        return filesystem.open_input_stream(path, compression=None)
+    return open_stored
+
+
+def scan_csv(opener):
+    """Check and split one CSV file read as a stream, without holding it whole.
+
+    Returns ``(status, has_bom, crlf, header_line, raw_header, records)``: status
+    is 'empty', 'not_utf8', 'header_only' or 'ok'; ``records`` iterates the data
+    records lazily. A first pass checks that the bytes are valid UTF-8, a second
+    splits them into RFC 4180 records.
+    """
+    with opener() as f:
+        first = f.read(CHUNK)
+        if not first:
+            return "empty", False, False, None, None, iter(())
+        has_bom = first.startswith(BOM)
+        nl = first.find(b"\n")
+        crlf = nl > 0 and first[nl - 1:nl] == b"\r"
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        try:
+            decoder.decode(first)
+            while True:
+                chunk = f.read(CHUNK)
+                if not chunk:
+                    break
+                decoder.decode(chunk)
+            decoder.decode(b"", final=True)
+        except UnicodeDecodeError:
+            return "not_utf8", has_bom, crlf, None, None, iter(())
+    line = first[len(BOM):] if has_bom else first
+    line = line.split(b"\n", 1)[0].removesuffix(b"\r").decode("utf-8", errors="replace")
+
+    def records():
+        with opener() as f:
+            text = io.TextIOWrapper(f, encoding="utf-8-sig" if has_bom else "utf-8",
+                                    newline="")
+            for row in csv.reader(text, strict=False):
+                if row:
+                    yield row
+
+    rows = records()
+    header = next(rows, None)
+    if header is None:
+        return "header_only", has_bom, crlf, line, [], iter(())
+    first_record = next(rows, None)
+    if first_record is None:
+        return "header_only", has_bom, crlf, line, header, iter(())
+    return "ok", has_bom, crlf, line, header, itertools.chain([first_record], rows)

@@ -40,68 +40,78 @@ TOKEN_SCHEMA = (
 )
 
 
+FLUSH_ROWS = 20_000
+
+
 def _tokenize_task(suffix: str):
+    names = ["path", "status", "has_bom", "crlf", "header_line", "raw_header", "header",
+             "record_no", "fields"]
+
+    def flush(out, take, batch):
+        idx = pa.array(take, pa.int64())
+        return pa.RecordBatch.from_arrays([
+            pa.array(out["path"], pa.string()),
+            batch.column("modification_time").take(idx),
+            batch.column("length").take(idx),
+            pa.array(out["status"], pa.string()),
+            pa.array(out["has_bom"], pa.bool_()),
+            pa.array(out["crlf"], pa.bool_()),
+            pa.array(out["header_line"], pa.string()),
+            pa.array(out["raw_header"], pa.list_(pa.string())),
+            pa.array(out["header"], pa.list_(pa.string())),
+            pa.array(out["record_no"], pa.int64()),
+            pa.array(out["fields"], pa.list_(pa.string())),
+        ], names=["path", "modification_time", "length"] + names[1:])
+
     def run(batches):
-        names = ["path", "status", "has_bom", "crlf", "header_line", "raw_header", "header",
-                 "record_no", "fields"]
         for batch in batches:
             out = {k: [] for k in names}
             take = []
             paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
+            contents = batch.column("content") if "content" in batch.schema.names else None
+            locations = batch.column("location").to_pylist() \
+                if "location" in batch.schema.names else paths
             for i, path in enumerate(paths):
-                content = contents[i].as_py()
+                opener = filebytes.stream_opener(contents[i].as_py()) if contents is not None \
+                    else filebytes.stream_opener(uri=locations[i])
+                status, bom, crlf, line, raw, records = filebytes.scan_csv(opener)
                 if not path.endswith(suffix):
-                    status, bom, crlf, raw, records = "skipped_name", False, False, None, []
-                    data = content or b""
-                    bom = data.startswith(filebytes.BOM)
-                    nl = data.find(b"\n")
-                    crlf = nl > 0 and data[nl - 1:nl] == b"\r"
-                else:
-                    status, bom, crlf, raw, records = filebytes.csv_file(content)
-                line = None
-                if raw is not None and content:
-                    text = content.decode("utf-8")
-                    if bom:
-                        text = text[1:]
-                    line = text.split("\n", 1)[0].removesuffix("\r")
+                    status, line, raw, records = "skipped_name", None, None, iter(())
                 header = None if raw is None else [filebytes.snake(n) for n in raw]
-                rows = [(None, None)] + [(n + 1, r) for n, r in enumerate(records)]
-                for record_no, fields in rows:
+                take.append(i)
+                for key, value in (("path", path), ("status", status), ("has_bom", bom),
+                                   ("crlf", crlf), ("header_line", line), ("raw_header", raw),
+                                   ("header", header), ("record_no", None), ("fields", None)):
+                    out[key].append(value)
+                for n, fields in enumerate(records, start=1):
                     take.append(i)
                     out["path"].append(path)
-                    out["status"].append(status if record_no is None else None)
-                    out["has_bom"].append(bom if record_no is None else None)
-                    out["crlf"].append(crlf if record_no is None else None)
-                    out["header_line"].append(line if record_no is None else None)
-                    out["raw_header"].append(raw if record_no is None else None)
-                    out["header"].append(header if record_no is None else None)
-                    out["record_no"].append(record_no)
+                    for key in ("status", "has_bom", "crlf", "header_line", "raw_header",
+                                "header"):
+                        out[key].append(None)
+                    out["record_no"].append(n)
                     out["fields"].append(fields)
-            idx = pa.array(take, pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(out["path"], pa.string()),
-                batch.column("modification_time").take(idx),
-                batch.column("length").take(idx),
-                pa.array(out["status"], pa.string()),
-                pa.array(out["has_bom"], pa.bool_()),
-                pa.array(out["crlf"], pa.bool_()),
-                pa.array(out["header_line"], pa.string()),
-                pa.array(out["raw_header"], pa.list_(pa.string())),
-                pa.array(out["header"], pa.list_(pa.string())),
-                pa.array(out["record_no"], pa.int64()),
-                pa.array(out["fields"], pa.list_(pa.string())),
-            ], names=["path", "modification_time", "length"] + names[1:])
+                    if len(take) >= FLUSH_ROWS:
+                        yield flush(out, take, batch)
+                        out = {k: [] for k in names}
+                        take = []
+            if take:
+                yield flush(out, take, batch)
     return run
 
 
 def tokenize(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
-    """Token rows of whole-file CSV rows (lazy; stage it before reuse).
+    """Token rows of CSV files (lazy; stage it before reuse).
 
     A file row has ``record_no`` null and carries status, flags and header; a
-    record row carries ``record_no`` (1-based) and its ``fields``.
+    record row carries ``record_no`` (1-based) and its ``fields``. Files are
+    read as streams, from the ``content`` column or, without one, from storage
+    by ``location`` (default: ``path``), and records are emitted in bounded
+    Arrow batches, so a large file never has to fit in memory at once.
     """
-    src = spread(files.select("path", "modification_time", "length", "content"))
+    cols = ["path", "modification_time", "length"] + \
+        [c for c in ("content", "location") if c in files.columns]
+    src = spread(files.select(*cols))
     return src.mapInArrow(_tokenize_task(suffix), TOKEN_SCHEMA)
 
 
