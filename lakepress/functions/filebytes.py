@@ -205,34 +205,6 @@ def snake(name: str) -> str:
     return "".join(out)
 
 
-def csv_file(content: bytes | None):
-    """Decode and split one CSV file into records.
-
-    Returns ``(status, has_bom, crlf, raw_header, records)`` where status is
-    'empty', 'not_utf8', 'header_only' or 'ok', ``raw_header`` the header fields
-    as written (after the byte-order mark), and ``records`` the list of data
-    records as field lists. Quoted fields may hold commas, doubled quotes and
-    line breaks; lines end in LF or CRLF; blank lines hold no record.
-    """
-    data = content or b""
-    has_bom = data.startswith(BOM)
-    first_nl = data.find(b"\n")
-    crlf = first_nl > 0 and data[first_nl - 1:first_nl] == b"\r"
-    if not data:
-        return "empty", has_bom, crlf, None, []
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return "not_utf8", has_bom, crlf, None, []
-    if has_bom:
-        text = text[1:]
-    rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
-    if not rows:
-        return "header_only", has_bom, crlf, [], []
-    header, records = rows[0], rows[1:]
-    return ("ok" if records else "header_only"), has_bom, crlf, header, records
-
-
 def stream_opener(content: bytes | None = None, uri: str | None = None):
     """A function returning a fresh binary stream over in-memory bytes or a stored object."""
     if uri is None:

@@ -153,14 +153,19 @@ def _csv_member_counts_task():
                         name = info.orig_filename
                         if name.endswith("/") or not name.endswith(".csv"):
                             continue
-                        with zf.open(info) as f:
-                            status, _, _, header, records = filebytes.csv_file(f.read())
+                        status, _, _, _, header, records = filebytes.scan_csv(
+                            lambda info=info: zf.open(info))
                         width = len(header or [])
-                        good = sum(1 for r in records if len(r) == width)
+                        good = bad = 0
+                        for r in records:
+                            if len(r) == width:
+                                good += 1
+                            else:
+                                bad += 1
                         out["archive"].append(path)
                         out["member"].append(name)
                         out["n_records"].append(good)
-                        out["n_rejected"].append(len(records) - good)
+                        out["n_rejected"].append(bad)
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
                 ("archive", pa.string()), ("member", pa.string()),
                 ("n_records", pa.int64()), ("n_rejected", pa.int64())]))

@@ -120,18 +120,25 @@ def _summary_task(suffix: str):
         for batch in batches:
             out = {k: [] for k in ("path", "status", "n_records", "n_rejected")}
             paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
+            contents = batch.column("content") if "content" in batch.schema.names else None
             for i, path in enumerate(paths):
+                good = bad = 0
                 if not path.endswith(suffix):
-                    status, header, records = "skipped_name", None, []
+                    status = "skipped_name"
                 else:
-                    status, _, _, header, records = filebytes.csv_file(contents[i].as_py())
-                width = len(header or [])
-                good = sum(1 for r in records if len(r) == width) if width else 0
+                    opener = filebytes.stream_opener(contents[i].as_py()) \
+                        if contents is not None else filebytes.stream_opener(uri=path)
+                    status, _, _, _, header, records = filebytes.scan_csv(opener)
+                    width = len(header or [])
+                    for r in records:
+                        if len(r) == width:
+                            good += 1
+                        else:
+                            bad += 1
                 out["path"].append(path)
                 out["status"].append(status)
                 out["n_records"].append(good)
-                out["n_rejected"].append(len(records) - good)
+                out["n_rejected"].append(bad)
             yield pa.RecordBatch.from_arrays([
                 pa.array(out["path"], pa.string()),
                 batch.column("modification_time"),
@@ -144,7 +151,8 @@ def _summary_task(suffix: str):
 
 def file_summaries(files: DataFrame, suffix: str = CSV_SUFFIX) -> DataFrame:
     """One row per file: status and accepted/ragged record counts (stateless, streamable)."""
-    src = spread(files.select("path", "modification_time", "content"))
+    cols = ["path", "modification_time"] + (["content"] if "content" in files.columns else [])
+    src = spread(files.select(*cols))
     return src.mapInArrow(_summary_task(suffix), "path string, modification_time timestamp, "
                           "status string, n_records bigint, n_rejected bigint")
 
