@@ -93,11 +93,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A file listing gives one task per split of files, which is plenty at scale;
     a table of whole-file rows stored in a few large row groups would leave all
-    per-file work to a few tasks, so such input is dealt out round-robin.
+    per-file work to a few tasks, so such input is hashed out on its (unique)
+    path: no hot key, and a retried task gets the same rows without a sort.
     """
     if df.isStreaming:
         return df
     n = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
+        return df.repartition(n, "path")
     return df
