@@ -59,3 +59,21 @@ def test_fetch_stores_bodies_and_reports_errors(spark, tmp_path):
     assert not os.path.exists(os.path.join(landing, "bucket/data/y.zip"))
     stored, failed = split_ledger(spark.createDataFrame(ledger))
     assert stored.count() == 1 and failed.count() == 1
+
+
+def test_fetch_file_urls_with_the_default_opener(spark, tmp_path):
+    # A made-up export served from the local disk through a file:// URL.
+    source = tmp_path / "export.zip"
+    source.write_bytes(b"PK\x05\x06" + b"\x00" * 18)
+    manifest = spark.createDataFrame(
+        [(1, f"file://{source}", "bucket/data/export.zip"),
+         (2, f"file://{tmp_path}/missing.zip", "bucket/data/missing.zip")],
+        "request_id bigint, url string, target string") \
+        .withColumn("requested_at", F.current_timestamp())
+    landing = str(tmp_path / "landing")
+    by_id = {r.request_id: r for r in fetch_urls(manifest, landing).collect()}
+    assert by_id[1].error is None and by_id[1].http_status is None
+    assert by_id[1].sha256 == hashlib.sha256(source.read_bytes()).hexdigest()
+    assert open(os.path.join(landing, "bucket/data/export.zip"), "rb").read() == \
+        source.read_bytes()
+    assert by_id[2].error is not None and by_id[2].n_bytes is None
