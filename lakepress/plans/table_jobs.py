@@ -1,5 +1,5 @@
 """Sales-table jobs: the two Parquet sinks, reloads, catalog registration and
-partition sync, one-partition queries, compaction, order merges and CSV extracts.
+partition sync, one-partition queries, order merges and CSV extracts.
 
 Each job takes ``(spark, root)`` with ``root`` holding ``order_records.parquet``
 and writes into a new run folder under the session's shared checkpoint root.
