@@ -24,6 +24,25 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def create_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` if missing.
+
+    Its folder goes to the configured warehouse when the session names one, and
+    otherwise under the shared checkpoint root, never into the working folder.
+    """
+    from lakepress.session import shared_root
+
+    import os
+
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "") or ""
+    default = os.path.join(os.getcwd(), "spark-warehouse")
+    if warehouse.removeprefix("file:").rstrip("/") != default:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        return
+    where = f"{shared_root(spark).rstrip('/')}/warehouse/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(where)}")
+
+
 def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
                    partition_cols, replace: bool = False) -> None:
     """Create the database if missing and an external Parquet table over ``location``.
@@ -34,7 +53,7 @@ def register_table(spark: SparkSession, name: str, location: str, schema: T.Stru
     """
     partition_cols = list(partition_cols)
     if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name.rsplit('.', 1)[0])}")
+        create_database(spark, name.rsplit(".", 1)[0])
     if spark.catalog.tableExists(name):
         if not replace:
             return
