@@ -237,3 +237,26 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("least", "doc_id"), F.lit(False)).alias("kept"))
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component: that of the smallest ``doc_id``.
+
+    Null ids come last; of equal ids the text with the smallest digest stays, and
+    of equal rows one. Texts without words are linked with nothing and all stay.
+    """
+    rows = NearDuplicates(docs.select("doc_id", "text"), shingle_words, percent).rows
+    chosen = rows.where("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("c"))
+    chosen = chosen.select(F.struct(F.col("c.doc_id").alias("i"), F.col("c.text_key").alias("t")).alias("_row"))
+    wordless = rows.where("component is null").select(
+        F.struct(F.col("doc_id").alias("i"), F.col("text_key").alias("t")).alias("_row")).distinct()
+    times = rows.groupBy(F.struct(F.col("doc_id").alias("i"), F.col("text_key").alias("t")).alias("_row")).agg(
+        F.count("*").alias("_n"))
+    keep = stage(chosen.join(times, "_row").unionByName(wordless.withColumn("_n", F.lit(1).cast("bigint"))),
+                 run_folder(docs.sparkSession, "one-of-each"))
+    own = docs.withColumn("_row", F.struct(F.col("doc_id").alias("i"), text_key(F.col("text")).alias("t")))
+    once = own.join(keep.where("_n = 1"), "_row")
+    # Rows that repeat both id and text are too few to matter, but must not all stay.
+    again = own.join(keep.where("_n > 1"), "_row").dropDuplicates(["_row"])
+    return once.unionByName(again).select(docs.columns)
