@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _whole_files(spark: SparkSession, path: str, glob: str):
@@ -27,6 +28,13 @@ def _whole_files(spark: SparkSession, path: str, glob: str):
             .withColumnRenamed("modificationTime", "modification_time"))
 
 
+def _print(rows: DataFrame) -> None:
+    """Every row on a line of its own, fetched one partition at a time."""
+    print("\t".join(rows.columns))
+    for row in rows.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
 def _listing(spark: SparkSession, path: str, glob: str):
     """Path, time and size of matching files; their bytes are read later, by the tasks."""
     return _whole_files(spark, path, glob).select("path", "modification_time", "length")
@@ -53,10 +61,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"lakepress-{args.job}").getOrCreate()
+    # Each run of these jobs has a folder of its own, so that a rerun finds no files in its way.
+    output = "" if args.job == "convert" else f"{args.output_path.rstrip('/')}/{uuid.uuid4().hex}"
     if args.job == "convert":
         from lakepress.operators import catalog, sinks
 
-        work = args.work_path or args.target_path.rstrip("/") + "_work"
+        work = args.work_path or f"{args.target_path.rstrip('/')}_work/{uuid.uuid4().hex}"
         rejects = args.rejects_path or args.target_path.rstrip("/") + "_rejects"
         counts = sinks.convert_files(spark, _listing(spark, args.source_path, "*.csv"),
                                      args.target_path, args.partition_path, rejects, work,
@@ -66,19 +76,18 @@ def main(argv: list[str] | None = None) -> int:
             catalog.register_table(spark, args.table, args.partition_path,
                                    sinks.as_table_schema(schema, ["country"]), ["country"],
                                    replace=True)
-        counts.orderBy("sink", "country").show(1000, truncate=False)
+        _print(counts.orderBy("sink", "country"))
     elif args.job == "extract":
         from lakepress.operators.extract import extract_archives
 
-        out = extract_archives(_listing(spark, args.landing_path, "*.zip"), args.output_path)
-        out["rejects"].show(1000, truncate=False)
+        out = extract_archives(_listing(spark, args.landing_path, "*.zip"), output)
+        _print(out["rejects"])
         print(f"extracted {out['ledger'].count()} files into {out['zone']}")
     else:
         from lakepress.plans.flow import run_sales_etl
 
         archives = _whole_files(spark, args.landing_path, "*.zip")
-        run_sales_etl(spark, archives, args.output_path, args.table) \
-            .orderBy("country").show(1000, truncate=False)
+        _print(run_sales_etl(spark, archives, output, args.table).orderBy("country"))
     return 0
 
 

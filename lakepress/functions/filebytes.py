@@ -15,6 +15,7 @@ import hashlib
 import io
 import itertools
 import os
+import sys
 import uuid
 import zipfile
 
@@ -216,6 +217,18 @@ def stream_opener(content: bytes | None = None, uri: str | None = None):
     return open_stored
 
 
+# Stands for a carriage return that ends no line; it can't occur in decoded UTF-8.
+RETURN = "\udc0d"
+
+
+def _guard_returns(line: str) -> str:
+    """A physical line whose carriage returns, but for that of a CRLF end, are plain characters."""
+    if "\r" not in line:
+        return line
+    end = "\r\n" if line.endswith("\r\n") else ""
+    return line.removesuffix(end).replace("\r", RETURN) + end
+
+
 def scan_csv(opener):
     """Check and split one CSV file read as a stream, without holding it whole.
 
@@ -229,8 +242,7 @@ def scan_csv(opener):
         if not first:
             return "empty", False, False, None, None, iter(())
         has_bom = first.startswith(BOM)
-        nl = first.find(b"\n")
-        crlf = nl > 0 and first[nl - 1:nl] == b"\r"
+        head = [first]  # up to the end of the header line, however long
         decoder = codecs.getincrementaldecoder("utf-8")()
         try:
             decoder.decode(first)
@@ -239,19 +251,28 @@ def scan_csv(opener):
                 if not chunk:
                     break
                 decoder.decode(chunk)
+                if b"\n" not in head[-1]:
+                    head.append(chunk)
             decoder.decode(b"", final=True)
+            valid = True
         except UnicodeDecodeError:
-            return "not_utf8", has_bom, crlf, None, None, iter(())
-    line = first[len(BOM):] if has_bom else first
-    line = line.split(b"\n", 1)[0].removesuffix(b"\r").decode("utf-8", errors="replace")
+            valid = False
+    line, end, _ = b"".join(head).partition(b"\n")
+    crlf = bool(end) and line.endswith(b"\r")
+    if not valid:
+        return "not_utf8", has_bom, crlf, None, None, iter(())
+    if crlf or not end:
+        line = line.removesuffix(b"\r")
+    line = line.removeprefix(BOM).decode("utf-8", errors="replace")
 
     def records():
         with opener() as f:
             text = io.TextIOWrapper(f, encoding="utf-8-sig" if has_bom else "utf-8",
-                                    newline="")
-            for row in csv.reader(text, strict=False):
+                                    newline="\n")
+            csv.field_size_limit(sys.maxsize)
+            for row in csv.reader(map(_guard_returns, text), strict=False):
                 if row:
-                    yield row
+                    yield [v.replace(RETURN, "\r") for v in row]
 
     rows = records()
     header = next(rows, None)

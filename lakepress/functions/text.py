@@ -27,9 +27,9 @@ def form_decoded(c) -> Column:
 
 
 def partition_value_of_key(c, marker: str = "country=") -> Column:
-    """Decoded partition value between ``marker`` and the next '/' of a key or path."""
+    """Decoded partition value between the first ``marker`` and the next '/' of a key or path."""
     c = as_col(c)
-    after = F.substring_index(c, marker, -1)
+    after = F.substring(c, F.instr(c, marker) + len(marker), F.length(c))
     raw = F.substring_index(after, "/", 1)
     return F.when(raw != DEFAULT_PARTITION, percent_decoded(raw))
 

@@ -22,10 +22,10 @@ MONEY = "decimal(18,2)"
 
 # Accepted spellings: order ids are plain digits, units may carry a minus sign,
 # dates are ISO yyyy-MM-dd and amounts have at most two decimals.
-ID_PATTERN = r"^[0-9]+$"
-UNITS_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+ID_PATTERN = r"^[0-9]+\z"
+UNITS_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def as_col(c) -> Column:

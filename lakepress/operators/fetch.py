@@ -52,6 +52,8 @@ def default_opener(url: str, timeout: float, headers: dict):
 def _fetch_task(landing_root: str, timeout: float, headers: dict, opener):
     def fetch_one(url, target):
         status, n, digest = None, None, None
+        if ".." in target.split("/") or target.startswith("/"):
+            return None, None, None, f"target outside the landing zone: {target}"
         try:
             with opener(url, timeout, headers) as response:
                 status = getattr(response, "status", None)
@@ -71,12 +73,16 @@ def _fetch_task(landing_root: str, timeout: float, headers: dict, opener):
                         h.update(chunk)
                         n += len(chunk)
                         out.write(chunk)
+                promised = getattr(response, "headers", None) and response.headers.get("Content-Length")
+                if promised and int(promised) != n:
+                    fs.delete_file(tmp)
+                    return status, None, None, f"got {n} of {promised} bytes"
                 fs.move(tmp, final)
                 return status, n, h.hexdigest(), None
         except urllib.error.HTTPError as exc:
             return exc.code, None, None, f"HTTP {exc.code}"
         except Exception as exc:
-            return status, None, None, f"{type(exc).__name__}: {exc}"[:300]
+            return status, None, None, f"{type(exc).__name__}: {exc}"
 
     def run(batches):
         for batch in batches:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakepress.session import stage
 from lakepress.sources.csv_files import CsvTokens
 
 
@@ -78,12 +79,12 @@ def convert_files(spark: SparkSession, files: DataFrame, flat_path: str, partiti
     if key.lower() not in names:
         raise ValueError(f"no '{key}' column in any CSV header: {names}")
     clashes = tokens.readable_files().where(
-        F.size(F.array_distinct("header")) < F.size("header")).select("path").limit(5).collect()
+        F.size(F.array_distinct("header")) < F.size("header")).select("path").collect()
     if clashes:
         raise ValueError(f"headers map two names to one column in: {[r[0] for r in clashes]}")
     records = tokens.by_name(names)
     tokens.rejects().write.mode(mode).parquet(rejects_path)
-    write_flat(records, flat_path, mode)
-    stored = spark.read.schema(records.schema).parquet(flat_path)
+    stored = stage(records, f"{work}/records")  # both sinks get the records of this run alone
+    write_flat(stored, flat_path, mode)
     write_partitioned(stored, partitioned_path, [key], mode)
     return sink_counts(spark, flat_path, partitioned_path, records.schema, key)

@@ -27,9 +27,8 @@ def split_records(text: str) -> list[list[str]]:
         elif ch == ",":
             fields.append("".join(field))
             field, started = [], True
-        elif ch in "\r\n":
-            if ch == "\r" and i + 1 < n and text[i + 1] == "\n":
-                i += 1
+        elif ch == "\n" or text[i:i + 2] == "\r\n":
+            i += ch == "\r"
             if fields or field or started:
                 fields.append("".join(field))
                 records.append(fields)
