@@ -27,7 +27,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, table_set, job, sql):
     root = os.path.join(data_dir, table_set)
-    assert_same(job(spark, root), root, sql) > 0
+    assert assert_same(job(spark, root), root, sql) > 0
 
 
 def test_register_table_columns(spark, data_dir):
