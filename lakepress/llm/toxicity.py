@@ -145,7 +145,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled texts of each class, chosen by hash of their id.
 
     Null ids and labels are left out; an id labelled twice is toxic if any label
@@ -157,7 +157,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Toxicity
     pick = lambda y: known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id")).limit(per_class)
     rows = (docs.select("doc_id", "text").join(pick(0).unionByName(pick(1)), "doc_id")
             .select(_features("text").alias("f"), _swapped("text").alias("s"), "toxic"))
-    return fit([(r["f"], r["s"], r["toxic"]) for r in rows.toLocalIterator()])
+    # Texts share most features, so each is held once however many texts have it.
+    once: dict[str, str] = {}
+    own = lambda features: features and [once.setdefault(f, f) for f in features]
+    return fit([(own(r["f"]), own(r["s"]), r["toxic"]) for r in rows.toLocalIterator()])
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
