@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepress.session import read_table
+from lakepress.session import read_table, run_folder, stage
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
@@ -39,7 +39,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     The expected output is ``size`` times the input. ``weights`` has ``source``
     and ``weight``; its null source stands for documents without one. Sources
     missing there, or with a null or non-positive weight, are left out. Equal
-    rows draw the same number of copies.
+    rows draw the same number of copies. A column ``copy`` of ``docs`` is replaced.
     """
     null_safe = lambda a: a.withColumn("_source", F.struct(F.col("source").alias("s")))
     counts = null_safe(docs.groupBy("source").agg(F.count("*").alias("n"))).drop("source")
@@ -50,12 +50,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: float = 1.0, seed: in
     # One row of totals beside one row per source.
     rates = rates.join(F.broadcast(total)).select("_source", poisson_steps(
         F.col("weight") / F.col("sum_weight") * F.col("sum_n") * size / F.col("n")).alias("_steps"))
+    # Stored, so that Spark knows their size: it broadcasts them only while they are
+    # small, and documents then move once, to their final place.
+    rates = stage(rates, run_folder(docs.sparkSession, "mixing-rates"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0 ** -53)
     place = F.xxhash64(F.lit(seed + 1), "doc_id", F.xxhash64("text"), "copy")
+    # One copy for each step at or below the draw.
     copies = (null_safe(docs).join(rates, "_source").withColumn("_u", draw)
-              .withColumn("_n", F.size(F.filter("_steps", lambda p: p <= F.col("_u"))))
-              .where("_n > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
-              .drop("_source", "_steps", "_u", "_n"))
+              .select(*[c for c in docs.columns if c.lower() != "copy"],
+                      F.posexplode(F.filter("_steps", lambda p: p <= F.col("_u"))).alias("copy", "_step"))
+              .withColumn("copy", F.col("copy") + 1).drop("_step"))
     return (copies.withColumn("_place", place).repartition("_place")
             .sortWithinPartitions("_place").drop("_place"))
 
