@@ -2,73 +2,95 @@
 
 Rows are matched on a key; a batch row wins when its version (file time, file,
 line) is greater. Only partitions that gain, lose or change a row are
-rewritten: their new contents are staged in a work folder and then swapped in
-with a dynamic partition overwrite, which leaves every other partition's files
-untouched. Re-running the same batch finds nothing to change and writes nothing.
+rewritten. Their new contents are first stored whole in a work folder and then
+swapped in partition by partition, which leaves every other partition's files
+untouched. A merge that was cut short during the swap is finished from the stored
+contents when it is called again with the same work folder, so no row is lost.
 
-The target is never shuffled: the batch's keys, the touched partition values
-(one per partition, so always small) and the replaced keys are broadcast onto
-scans of the target, the keys behind a size check.
+The batch is computed once. Of the target, only key, version and partition are
+read in full; all columns are read for the touched partitions alone.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakepress.functions.text import partition_value
 from lakepress.operators.sinks import as_table_schema
-from lakepress.session import join_small
+from lakepress.session import stage
 
 VERSION = ("file_modified_at", "source_file", "line_no")
 
 
+def _complete_attempt(spark: SparkSession, work: str) -> str | None:
+    """Folder of an earlier attempt under ``work`` that stored all its contents."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{work}/*/contents/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return found[0].getPath().getParent().getParent().toString() if len(found) else None
+
+
+def _in_partitions(rows: DataFrame, partition: str, values: list) -> DataFrame:
+    """Rows of the given partition values, as a filter that prunes partitions."""
+    chosen = F.col(partition).isin([v for v in values if v is not None])
+    return rows.where(chosen | F.col(partition).isNull() if None in values else chosen)
+
+
 def merge_into_partitioned(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
                            partition: str, work: str) -> DataFrame:
     """Merge ``batch`` (one row per key) into the dataset at ``target_path``.
 
-    Returns the merged dataset read back from ``target_path``.
+    ``work`` belongs to this batch alone: a second call with it finishes the
+    first one. A partition that loses its last row keeps an empty file. Returns
+    the merged dataset read back from ``target_path``.
     """
     schema = as_table_schema(batch.schema, [partition])
     columns = batch.columns
-    target = spark.read.schema(schema).parquet(target_path).select(*columns)
-    version = F.struct(*VERSION)
-    batch_keys = batch.select(F.col(key).alias("_k"))
-    t = join_small(target.select(F.col(key).alias("_k"), version.alias("_tv"),
-                                 F.col(partition).alias("_tp")), batch_keys, "_k", "left_semi")
-    b = batch.withColumn("_bv", version)
-    joined = b.join(t, b[key] == t["_k"], "left")
-    winners = joined.where(F.col("_tv").isNull() | (F.col("_bv") > F.col("_tv")))
-    changes = winners.select(*columns, F.col("_tp").alias("_old_partition"),
-                             F.col("_tv").isNotNull().alias("_replaces"))
-    changes = changes.persist()
-    try:
-        touched = changes.select(F.col(partition).alias("_p")).unionByName(
-            changes.where("_replaces").select(F.col("_old_partition").alias("_p"))).distinct()
-        if touched.limit(1).count() == 0:
-            return target
-        replaced = changes.where("_replaces").select(F.col(key).alias("_rk"))
-        in_touched = target.join(F.broadcast(touched),
-                                 target[partition].eqNullSafe(touched["_p"]), "left_semi")
-        kept = join_small(in_touched.withColumn("_rk", F.col(key)), replaced, "_rk",
-                          "left_anti").drop("_rk")
-        fresh = kept.unionByName(changes.select(*columns))
-        staged = f"{work}/touched"
-        fresh.select(*schema.fieldNames()).write.mode("error").parquet(staged)
-        stored = spark.read.schema(schema).parquet(staged)
-        remaining = stored.select(partition).distinct()
-        emptied = touched.join(remaining, touched["_p"].eqNullSafe(remaining[partition]),
-                               "left_anti").limit(1).count() > 0
-        if emptied:
-            untouched = target.join(F.broadcast(touched),
-                                    target[partition].eqNullSafe(touched["_p"]), "left_anti")
-            full = f"{work}/full"
-            untouched.unionByName(stored.select(*columns)).select(*schema.fieldNames()) \
-                .write.mode("error").parquet(full)
-            source, mode = spark.read.schema(schema).parquet(full), "static"
-        else:
-            source, mode = stored, "dynamic"
-        (source.hint("rebalance", partition).write.mode("overwrite")
-            .option("partitionOverwriteMode", mode).partitionBy(partition).parquet(target_path))
-    finally:
-        changes.unpersist()
-    return spark.read.schema(schema).parquet(target_path).select(*columns)
+    read = lambda: spark.read.schema(schema).parquet(target_path)
+    attempt = _complete_attempt(spark, work)
+    if attempt is None:
+        attempt = f"{work}/{uuid.uuid4().hex[:8]}"
+        target = read()
+        version = F.struct(*VERSION)
+        new = stage(batch.withColumn(partition, partition_value(partition)), f"{attempt}/batch")
+        old = (target.select(F.col(key).alias("_k"), version.alias("_old_version"),
+                             F.col(partition).alias("_old_partition"))
+               .join(new.select(F.col(key).alias("_k")), "_k", "left_semi"))
+        changes = stage(
+            new.join(old, new[key] == old["_k"], "left")
+            .where(F.col("_old_version").isNull() | (version > F.col("_old_version")))
+            .drop("_old_version"), f"{attempt}/changes")
+        touched = stage(
+            changes.select(partition).unionByName(
+                changes.where("_k IS NOT NULL").select(F.col("_old_partition").alias(partition)))
+            .distinct(), f"{attempt}/touched")
+        values = [r[0] for r in touched.collect()]  # one per partition
+        if not values:
+            return target.select(*columns)
+        kept = _in_partitions(target, partition, values).join(
+            changes.where("_k IS NOT NULL").select(F.col("_k").alias(key)), key, "left_anti")
+        stage(kept.select(*schema.fieldNames()).unionByName(changes.select(*schema.fieldNames())),
+              f"{attempt}/contents")
+    _swap_in(spark, read(), attempt, target_path, partition)
+    return read().select(*columns)
+
+
+def _swap_in(spark: SparkSession, target: DataFrame, attempt: str, target_path: str,
+             partition: str) -> None:
+    """Put the stored contents of all touched partitions in the place of the old ones."""
+    contents = spark.read.schema(target.schema).parquet(f"{attempt}/contents")
+    touched = spark.read.parquet(f"{attempt}/touched")
+    filled = contents.select(F.col(partition).alias("_p")).distinct()
+    emptied = [r[0] for r in touched.join(
+        filled, touched[partition].eqNullSafe(filled["_p"]), "left_anti").collect()]
+    (contents.hint("rebalance", partition).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target_path))
+    if emptied:
+        folder = F.regexp_replace("_metadata.file_path", r"/[^/]*$", "")
+        nothing = contents.drop(partition).where("false")
+        for row in _in_partitions(target, partition, emptied).select(folder).distinct().collect():
+            nothing.write.mode("overwrite").parquet(unquote(row[0]))  # Spark reports paths as URLs

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakepress.functions.text import partition_value
 from lakepress.functions.typing import (
     RAW_FIELDS, TEXT_FIELDS, typed_date, typed_id, typed_money, typed_units,
 )
@@ -139,11 +140,6 @@ def country_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("n_variants") >= 2)
 
 
-def partition_value(c="country") -> Column:
-    """The partition value a row is written under: empty and null are one null value."""
-    return F.when(F.col(c) != "", F.col(c))
-
-
 def partition_skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Share of rows per country partition, ranked, with the cumulative share."""
     raw = records(spark, root)

@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakepress.functions.text import partition_value
 from lakepress.functions.typing import money_total, typed_columns
 from lakepress.operators import catalog, sinks
 from lakepress.operators.merge import merge_into_partitioned
-from lakepress.plans.sales_quality import VERSION_COLUMNS, latest_versions, partition_value
+from lakepress.plans.sales_quality import VERSION_COLUMNS, latest_versions
 from lakepress.session import read_table, run_folder, stage
 
 TABLE = "sale_lake.partitions"

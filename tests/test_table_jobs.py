@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
 import pytest
 
@@ -66,3 +68,54 @@ def test_merge_is_idempotent(spark, data_dir, tmp_path):
                                     str(tmp_path / "work"))
     assert len(before) == merged.count()
 
+
+def order(order_id, country, line_no, units=1):
+    return (order_id, country, units, dt.datetime(2024, 1, line_no), "f.csv", line_no)
+
+
+def files_of(target, country):
+    return {f for f in os.listdir(os.path.join(target, f"country={country}")) if f.endswith(".parquet")}
+
+
+def test_merge_that_empties_a_partition_leaves_the_others_alone(spark, tmp_path):
+    from lakepress.operators.merge import merge_into_partitioned
+
+    schema = "order_id string, country string, units int, file_modified_at timestamp, source_file string, line_no int"
+    target = str(tmp_path / "orders")
+    rows = [order("1", "A/B c", 1), order("2", "Peru", 1), order("3", "Chad", 1), order("4", None, 1)]
+    spark.createDataFrame(rows, schema).write.partitionBy("country").parquet(target)
+    untouched = files_of(target, "Chad")
+    # Order 1 moves to Peru, 4 gets a newer version, 5 is new.
+    batch = spark.createDataFrame(
+        [order("1", "Peru", 2), order("4", "", 2, 7), order("5", None, 1)], schema)
+    expected = [("1", "Peru", 1), ("2", "Peru", 1), ("3", "Chad", 1), ("4", None, 7), ("5", None, 1)]
+
+    def merged(work):
+        got = merge_into_partitioned(spark, target, batch, "order_id", "country", str(tmp_path / work))
+        return sorted((r.order_id, r.country, r.units) for r in got.collect())
+
+    assert merged("a") == expected
+    assert files_of(target, "Chad") == untouched
+    assert merged("b") == expected
+
+
+def test_merge_cut_short_is_finished_from_its_stored_contents(spark, tmp_path, monkeypatch):
+    from lakepress.operators import merge
+
+    schema = "order_id string, country string, units int, file_modified_at timestamp, source_file string, line_no int"
+    target, work = str(tmp_path / "orders"), str(tmp_path / "work")
+    spark.createDataFrame([order("1", "Peru", 1), order("2", "Peru", 1), order("3", "Chad", 1)], schema) \
+        .write.partitionBy("country").parquet(target)
+    batch = spark.createDataFrame([order("1", "Chad", 2)], schema)
+
+    def crash(spark, rows, attempt, target_path, partition):
+        # The partition is gone and its new contents have not arrived.
+        shutil.rmtree(os.path.join(target_path, "country=Peru"))
+        raise OSError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_swap_in", crash)
+        with pytest.raises(OSError):
+            merge.merge_into_partitioned(spark, target, batch, "order_id", "country", work)
+    got = merge.merge_into_partitioned(spark, target, batch, "order_id", "country", work)
+    assert sorted((r.order_id, r.country) for r in got.collect()) == [("1", "Chad"), ("2", "Peru"), ("3", "Chad")]
