@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs carry a guarantee on wrongly rejected documents.
 
 Every rule compares one measure of a text with a cutoff. Cutoffs are chosen per
-stratum (language) from labelled documents: a cutoff is allowed only if an exact
-binomial test shows that it rejects at most a given share of good documents, and
-the significance level is divided by the number of tests made. The strictest
-allowed cutoff is used; where the labels are too few to allow any, the rule
-rejects nothing in that stratum.
+stratum (language) from labelled documents: sets of cutoffs, one for each rule,
+are tested in a fixed order from the loosest to the strictest. A set is allowed
+only if an exact binomial test shows that all its rules together reject at most a
+given share of good documents, and the first failure ends the order, so only the
+number of strata divides the significance level. The last allowed set is used;
+where the labels are too few to allow any, no rule rejects in that stratum.
 """
 
 from __future__ import annotations
@@ -110,29 +111,41 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
         F.exp(F.aggregate(positions(k), start, add)["total"]))
 
 
+def cutoff_sets(rules: dict[str, tuple[float, ...]]) -> list[dict[str, float]]:
+    """Sets with a cutoff for every rule, loosest first; each tightens one rule by one cutoff."""
+    falling = {r: sorted(cutoffs, reverse=True) for r, cutoffs in rules.items()}
+    sets = [{r: cutoffs[0] for r, cutoffs in falling.items()}]
+    for depth in range(1, max(map(len, falling.values()))):
+        for r, cutoffs in falling.items():
+            if depth < len(cutoffs):
+                sets.append(sets[-1] | {r: cutoffs[depth]})
+    return sets
+
+
 def certified_cutoffs(measured: DataFrame, stratum: str, good: Column,
                       max_false_rejection: float = 0.05, confidence: float = 0.95,
                       rules: dict[str, tuple[float, ...]] = RULES) -> DataFrame:
-    """One row per stratum with the strictest allowed cutoff of each rule, or null.
+    """One row per stratum with the cutoff of each rule in its last allowed set, or nulls.
 
     With probability ``confidence``, all rules together reject at most
-    ``max_false_rejection`` of the good documents of every stratum: each rule
-    gets an equal part of that share, and each test an equal part of the error.
+    ``max_false_rejection`` of the good documents of every stratum. A stricter
+    set rejects all that a looser one does, so no set passes after a failure and
+    the strictest that passes is the last before it.
     """
-    share = max_false_rejection / len(rules)
-    tried = [(r, c) for r, cutoffs in rules.items() for c in cutoffs]
+    sets = cutoff_sets(rules)
     counts = measured.where(good).groupBy(stratum).agg(
         F.count("*").alias("n"),
-        *[F.count_if(F.col(r) > c).alias(f"k{i}") for i, (r, c) in enumerate(tried)])
+        *[F.count_if(reduce(or_, [F.col(r) > c for r, c in cutoffs.items()])).alias(f"k{i}")
+          for i, cutoffs in enumerate(sets)])
     strata = counts.agg(F.count("*").alias("n_strata"))
-    level = F.lit(1 - confidence) / (F.col("n_strata") * len(tried))
+    level = F.lit(1 - confidence) / F.col("n_strata")
     # One row of totals beside one row per stratum.
     tested = counts.join(F.broadcast(strata))
-    allowed = {
-        r: F.least(*[F.when(binomial_tail(F.col(f"k{i}"), F.col("n"), share) <= level, F.lit(c))
-                     for i, (q, c) in enumerate(tried) if q == r], F.lit(None).cast("double"))
-        for r in rules}
-    return tested.select(stratum, *[c.alias(f"max_{r}") for r, c in allowed.items()])
+    allowed = F.coalesce(*[
+        F.when(binomial_tail(F.col(f"k{i}"), F.col("n"), max_false_rejection) <= level,
+               F.struct(*[F.lit(c).alias(f"max_{r}") for r, c in cutoffs.items()]))
+        for i, cutoffs in reversed(list(enumerate(sets)))])
+    return tested.select(stratum, allowed.alias("_allowed")).select(stratum, "_allowed.*")
 
 
 def apply_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang",

@@ -119,6 +119,24 @@ def test_binomial_tail(spark):
     assert a == pytest.approx(0.3827827864) and b == pytest.approx(0.99 ** 5000)
 
 
+def test_cutoffs_need_few_labels(spark):
+    # Made-up measures: 86 good texts are the fewest that prove 5% in each of four languages.
+    measured = spark.range(4 * 96).selectExpr(
+        "id AS doc_id", "concat('l', id % 4) AS lang", "100L AS n_words", "0L AS n_repeat_words",
+        "IF(id < 344, 0.0D, 2.5D) AS symbols_per_word", *[f"0.0D AS {r}" for r in quality.RULES if r != "symbols_per_word"])
+    labels = measured.selectExpr("doc_id", "int(doc_id < 344) AS quality")
+    kept = lambda known: [r.doc_id for r in quality.apply_cutoffs(measured, known).where("kept").collect()]
+    assert sorted(kept(labels)) == list(range(344))
+    assert len(kept(labels.where("doc_id >= 4"))) == 384
+
+
+def test_cutoffs_hold_for_all_rules_together(spark):
+    # Each of two rules would wrongly reject 4% of the good texts, both together 8%.
+    good = spark.range(10000).selectExpr("'en' AS lang", "IF(id % 25 = 0, 1.5D, 0.0D) AS a", "IF(id % 25 = 1, 1.5D, 0.0D) AS b")
+    row = quality.certified_cutoffs(good, "lang", quality.F.lit(True), rules={"a": (1.0, 2.0), "b": (1.0, 2.0)}).first()
+    assert (row.max_a, row.max_b) == (1.0, 2.0)
+
+
 def test_secrets(docs):
     # Made-up credentials; the second one's checksum is wrong.
     payload = "A1b2C3d4E5f6G7h8I9j0K1l2M3n4O5"
