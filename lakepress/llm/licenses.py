@@ -1,16 +1,17 @@
 """Licences of files: notices compared with templates, then inherited from folders.
 
-Sentences that speak of a licence are compared with short templates by the cosine
-of their sparse TF-IDF vectors. A licence file speaks for its folder: files with
-no notice of their own take the licence of the nearest folder above them that has
-one.
+The words around every mention of a licence, across line ends, are compared with
+templates of usual wordings by the cosine of their sparse TF-IDF vectors. A window
+as long as the template moves over them, so names and sentences around the wording
+don't count. A licence file speaks for its folder: files with no notice of their
+own take the licence of the nearest folder above them that has one.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,67 +20,109 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from lakepress.session import run_folder, stage
 
-# Usual wording of notices by SPDX identifier.
+def _gnu(name: str, short: str, version: int) -> tuple[str, ...]:
+    """Wordings of the GNU licences, from titles, file headers and short mentions."""
+    published = f"gnu {name} as published by the free software foundation"
+    return (f"gnu {name} version {version}", f"gnu {name} {version}", f"version {version} of the gnu {name}",
+            f"{published} either version {version}", f"{published} version {version}",
+            f"{short} version {version}", f"{short} {version}")
+
+
+def _creative_commons(short: str, name: str) -> tuple[str, ...]:
+    return f"cc {short} 4", f"creative commons attribution {name} 4", f"creative commons attribution {name} version 4"
+
+
+# Usual wording of notices by SPDX identifier, as ``terms`` gives it.
 TEMPLATES = {
-    "Apache-2.0": ("licensed under the apache license version 2.0",),
-    "MIT": ("released under the mit license", "permission is hereby granted free of charge to any "
-            "person obtaining a copy of this software"),
-    "GPL-2.0": ("licensed under the gnu general public license version 2",),
-    "GPL-3.0": ("licensed under the gnu general public license version 3",),
-    "LGPL-3.0": ("licensed under the gnu lesser general public license version 3",),
-    "AGPL-3.0": ("licensed under the gnu affero general public license version 3",),
-    "MPL-2.0": ("subject to the terms of the mozilla public license version 2.0",),
-    "BSD-3-Clause": ("released under the bsd 3 clause license", "redistribution and use in source and "
+    "Apache-2.0": ("apache license version 2", "apache license 2", "apache 2 license", "license identifier apache 2"),
+    "MIT": ("mit license", "license mit", "license identifier mit", "permission is hereby granted free of charge to "
+            "any person obtaining a copy of this software"),
+    "GPL-2.0": _gnu("general public license", "gpl", 2),
+    "GPL-3.0": _gnu("general public license", "gpl", 3),
+    "LGPL-3.0": _gnu("lesser general public license", "lgpl", 3),
+    "AGPL-3.0": _gnu("affero general public license", "agpl", 3),
+    "MPL-2.0": ("mozilla public license version 2", "mozilla public license 2", "mpl version 2", "mpl 2"),
+    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "redistribution and use in source and "
                      "binary forms with or without modification are permitted"),
-    "CC-BY-4.0": ("licensed under cc by 4.0",
-                  "licensed under a creative commons attribution 4.0 international license"),
-    "CC-BY-SA-4.0": ("licensed under cc by sa 4.0",
-                     "licensed under a creative commons attribution sharealike 4.0 international license"),
-    "CC-BY-NC-4.0": ("licensed under cc by nc 4.0",
-                     "licensed under a creative commons attribution noncommercial 4.0 international license"),
+    "CC-BY-4.0": _creative_commons("by", ""),
+    "CC-BY-SA-4.0": _creative_commons("by sa", "sharealike"),
+    "CC-BY-NC-4.0": _creative_commons("by nc", "noncommercial"),
 }
+# Words of templates that a notice may lack; the others name the licence and its version.
+OPTIONAL = frozenset("a and any as either in is of or the this to version with".split())
 LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying"
-ABOUT_LICENCES = re.compile(r"licen[cs]|copyright|spdx|permission is|redistribution", re.I)
-SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|\n+")
+ABOUT_LICENCES = re.compile(r"licen[cs]|copyright|spdx|permission\s|redistribution|gpl|\bmpl", re.I)
 TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
-VOCABULARY = frozenset(t for texts in TEMPLATES.values() for x in texts for t in TERM.findall(x))
-
-FOUND = StructType().add("notices", ArrayType(StringType())).add("terms", ArrayType(StringType()))
-
-
-@F.arrow_udf(FOUND)
+SPELLINGS = {"licence": "license", "v": "version"}
+# Words on either side of a mention that belong to its notice: the longest template.
+REACH = max(len(x.split()) for texts in TEMPLATES.values() for x in texts)
+# Words in fewer notices than one in so many weigh alike, so weights don't grow with the number of files.
+RAREST = 1000
+
+
+def terms(text: str) -> list[str]:
+    """Words and numbers in lower case; 'GPLv3' is 'gpl version 3' and '2.0' is '2'."""
+    found = TERM.findall(re.sub(r"(?<=[gm]pl)v(?=\d)", " v ", text.lower()))
+    return [SPELLINGS.get(t) or (re.sub(r"(\.0)+$", "", t) if t[0].isdigit() else t) for t in found]
+
+
+def find_notices(text: str | None) -> list[str]:
+    """Runs of words within reach of a mention of a licence, in the order of the text."""
+    if not text or not ABOUT_LICENCES.search(text):
+        return []
+    words, spans = terms(text), []
+    for i, w in enumerate(words):
+        if ABOUT_LICENCES.search(w) or w == "permission":
+            if spans and i - REACH <= spans[-1][1]:
+                spans[-1][1] = i + REACH + 1
+            else:
+                spans.append([max(0, i - REACH), i + REACH + 1])
+    return [" ".join(words[i:j]) for i, j in spans]
+
+
+@F.arrow_udf(ArrayType(StringType()))
 def _notices(texts: pa.Array) -> pa.Array:
-    """Sentences about licences anywhere in a text, and the template terms it holds."""
-    notices, terms = [], []
-    for t in texts.to_pylist():
-        t = t or ""
-        notices.append([s for s in SENTENCE_END.split(t) if ABOUT_LICENCES.search(s)]
-                       if ABOUT_LICENCES.search(t) else [])
-        terms.append(list(VOCABULARY.intersection(TERM.findall(t.lower()))))
-    kind = pa.list_(pa.string())
-    return pa.StructArray.from_arrays([pa.array(notices, kind), pa.array(terms, kind)],
-                                      ["notices", "terms"])
+    return pa.array([find_notices(t) for t in texts.to_pylist()], pa.list_(pa.string()))
 
 
 class Templates:
-    """Unit TF-IDF vectors of the templates; terms outside them weigh as unseen ones."""
+    """TF-IDF vectors of the templates, with weights from the notices of all files."""
 
     def __init__(self, n_files: int, files_with: dict[str, int]):
-        self.idf = {t: math.log((1 + n_files) / (1 + files_with.get(t, 0))) + 1 for t in VOCABULARY}
-        self.unseen = math.log(1 + n_files) + 1
-        self.vectors = [(k, self.vector(x)) for k, texts in TEMPLATES.items() for x in texts]
-
-    def vector(self, text: str) -> dict[str, float]:
-        v = {t: n * self.idf.get(t, self.unseen) for t, n in Counter(TERM.findall(text.lower())).items()}
+        weight = lambda n: math.log((1 + n_files) / (1 + max(n, n_files / RAREST))) + 1
+        self.idf = {t: weight(n) for t, n in files_with.items()}
+        self.rare = weight(0)
+        self.wordings = []
+        for name, texts in TEMPLATES.items():
+            for words in map(str.split, texts):
+                self.wordings.append((name, len(words), frozenset(words) - OPTIONAL, self.vector(words)))
+
+    def vector(self, words: list[str]) -> dict[str, float]:
+        v = {t: n * self.idf.get(t, self.rare) for t, n in Counter(words).items()}
         norm = math.sqrt(sum(x * x for x in v.values())) or 1.0
         return {t: x / norm for t, x in v.items()}
 
     def best(self, notices: list[str]) -> tuple[str | None, float]:
-        """The closest licence over all notices and its cosine; ties go to the first name."""
-        scores = [(sum(x * v.get(t, 0.0) for t, x in w.items()), k)
-                  for v in map(self.vector, notices) for k, w in self.vectors]
-        score, name = min(scores, key=lambda s: (-s[0], s[1]), default=(0.0, None))
-        return name, score
+        """The closest licence over all notices and its cosine; of equal ones the first in the text.
+
+        A licence whose name or version is not in the notice is not considered.
+        """
+        found = []
+        for k, words in enumerate(map(str.split, notices)):
+            places = defaultdict(list)
+            for i, w in enumerate(words):
+                places[w].append(i)
+            for name, n, needed, wording in self.wordings:
+                if not all(t in places for t in needed):
+                    continue
+                # Only windows that hold the rarest of the needed words can match.
+                at = min((places[t] for t in needed), key=len)
+                for i in sorted({i for p in at for i in range(max(0, p - n + 1), p + 1)}):
+                    if needed.issubset(window := words[i:i + n]):
+                        cosine = sum(x * wording.get(t, 0.0) for t, x in self.vector(window).items())
+                        found.append((-round(cosine, 9), k, i, name))
+        score, _, _, name = min(found, default=(0.0, 0, 0, None))
+        return name, -score
 
 
 def license_scan(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
@@ -92,10 +135,12 @@ def license_scan(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
     """
     folder = run_folder(files.sparkSession, "licenses")
     found = stage(files.withColumn("_f", _notices(F.col("text"))).drop("text"), f"{folder}/notices")
-    # One count per template term, a few dozen in all.
-    counts = found.select(F.explode("_f.terms").alias("t")).groupBy("t").count().collect()
-    templates = files.sparkSession.sparkContext.broadcast(
-        Templates(found.count(), {r["t"]: r["count"] for r in counts}))
+    speaking_files = found.where(F.size("_f") > 0)
+    n_files = speaking_files.count()
+    # Words in one notice of a thousand are at most a thousand times those of a usual notice.
+    counts = (speaking_files.select(F.explode(F.array_distinct(F.split(F.array_join("_f", " "), " "))).alias("t"))
+              .groupBy("t").agg(F.count("*").alias("n")).where(F.col("n") * RAREST >= n_files).collect())
+    templates = files.sparkSession.sparkContext.broadcast(Templates(n_files, {r["t"]: r["n"] for r in counts}))
 
     @F.arrow_udf(StructType().add("license", StringType()).add("cosine", DoubleType()))
     def best(notices: pa.Array) -> pa.Array:
@@ -105,7 +150,7 @@ def license_scan(files: DataFrame, min_cosine: float = 0.6) -> DataFrame:
             ["license", "cosine"])
 
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
-    scored = (found.withColumn("_b", best(F.col("_f.notices"))).drop("_f")
+    scored = (found.withColumn("_b", best(F.col("_f"))).drop("_f")
               .withColumns({"_dir": directory, "cosine": F.col("_b.cosine"), "_own": F.when(
                   F.col("_b.cosine") >= min_cosine, F.col("_b.license"))}).drop("_b"))
     scored = stage(scored, f"{folder}/scored")

@@ -220,6 +220,34 @@ def test_licences_come_from_the_nearest_folder(spark):
         "a/LICENSE": "MIT", "a/b/x.py": "MIT", "a/b/c/COPYING": "GPL-2.0", "a/b/c/y": "GPL-2.0", "q": None, None: None}
 
 
+HEADERS = [
+    ("SPDX-License-Identifier: MIT", "MIT"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("This file is distributed under the MIT license.", "MIT"),
+    ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+     "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your "
+     "option) any later version.", "GPL-3.0"),
+    ("        GNU GENERAL PUBLIC LICENSE\n           Version 2, June 1991", "GPL-2.0"),
+    ("        GNU LESSER GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007", "LGPL-3.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", "MPL-2.0"),
+    ('Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"),
+    ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
+    ("Released under GPLv3", "GPL-3.0"),
+    ("GNU General Public License", None),
+    ("Copyright 2020, mit Dank an alle. See the license.", None),
+]
+
+
+@pytest.mark.parametrize("others", [0, 20000])
+def test_usual_headers_are_found_in_small_and_large_trees(spark, others):
+    files = spark.createDataFrame([(f"{i}/x", t) for i, (t, _) in enumerate(HEADERS)], "path string, text string")
+    more = spark.range(others).selectExpr("concat('m/', id) AS path", "concat('Copyright of the author, file ', id) AS text")
+    got = {r.path: r.license for r in licenses.license_scan(files.union(more)).where("path NOT LIKE 'm/%'").collect()}
+    assert got == {f"{i}/x": name for i, (_, name) in enumerate(HEADERS)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     benchmark = none.selectExpr("doc_id AS item_id", "text")
