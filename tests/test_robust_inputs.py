@@ -13,6 +13,7 @@ from lakepress.functions.text import partition_value_of_key
 from lakepress.operators.fetch import fetch_urls
 from lakepress.plans.flow import load_sales_table
 from lakepress.sources.events import is_json
+from lakepress.streaming.conversion import IncrementalTable
 
 
 def records(content: bytes):
@@ -58,6 +59,21 @@ def test_members_with_hidden_names_reach_the_table(spark, tmp_path):
     assert {r.country for r in spark.table("sale_lake.hidden_names").collect()} == {"France", "Japan", "Chile"}
 
 
+def test_records_without_a_country_reach_the_streamed_table(spark, tmp_path):
+    (tmp_path / "zone").mkdir()
+    texts = {"a.csv": "Order Id,Units\n1,5\n2\n", "b.csv": "Order Id,Country\n3,Peru\n", "c.csv": "Order Id\n4\n"}
+    for name, text in texts.items():
+        (tmp_path / "zone" / name).write_text(text)
+    ledgers = spark.createDataFrame([(n, len(t), i) for i, (n, t) in enumerate(texts.items())],
+                                    "target string, size bigint, batch_id bigint")
+    table = IncrementalTable(spark, str(tmp_path / "out"), "streamed_without_country")
+    for i in range(3):
+        table.convert(str(tmp_path / "zone"), ledgers.where(f"batch_id = {i}"), ledgers.where(f"batch_id <= {i}"), i)
+    assert sorted((r.order_id, r.country) for r in table.rows().collect()) == [("1", None), ("3", "Peru"), ("4", None)]
+    rejects = spark.read.parquet(table.rejects).collect()
+    assert [(r.path, r.record_no, r.reason, r.batch_id) for r in rejects] == [("a.csv", 2, "too_few", 0)]
+
+
 def test_only_whole_json_values_count(spark):
     bodies = ['{"a": 1}', '{"a": 1} more', "{'a': 1}", '{"a": 1}, {"b": 2}', "", None]
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
