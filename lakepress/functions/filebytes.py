@@ -282,3 +282,101 @@ def scan_csv(opener):
     if first_record is None:
         return "header_only", has_bom, crlf, line, header, iter(())
     return "ok", has_bom, crlf, line, header, itertools.chain([first_record], rows)
+
+
+# ------------------------------------------------------------------ blocks of one large CSV file
+
+
+def range_opener(content: bytes | None = None, uri: str | None = None):
+    """A function returning a seekable, buffered stream over bytes or a stored object."""
+    if uri is None:
+        return lambda: io.BytesIO(content or b"")
+
+    def open_stored():
+        filesystem, path = _filesystem(uri)
+        return io.BufferedReader(filesystem.open_input_file(path), CHUNK)
+    return open_stored
+
+
+def lines_from(f, start: int):
+    """(offset, line) of the lines that begin at or after ``start``, without a byte-order mark."""
+    f.seek(max(start - 1, 0))
+    at = start - 1 + len(f.readline()) if start else 0
+    for line in iter(f.readline, b""):
+        yield at, line.removeprefix(BOM) if at == 0 else line
+        at += len(line)
+
+
+def ends_quoted(line: bytes, quoted: bool) -> bool:
+    """Whether a quoted field is still open after ``line``, given whether one was before it."""
+    at = 0
+    while True:
+        if not quoted:
+            if line[at:at + 1] != b'"':
+                at = line.find(b',"', at) + 1
+                if not at:
+                    return False
+            at += 1
+        at = line.find(b'"', at)
+        if at < 0:
+            return True
+        if line[at + 1:at + 2] == b'"':
+            at, quoted = at + 2, True
+            continue
+        at = line.find(b",", at) + 1
+        if not at:
+            return False
+        quoted = False
+
+
+def scan_block(opener, start: int, end: int):
+    """What the lines that begin in [start, end) do, whether or not a quoted field is open before them.
+
+    Returns (valid UTF-8, records that begin there and whether a field is open
+    afterwards if none was open before, the same two if one was).
+    """
+    valid, count, quoted = True, [0, 0], [False, True]
+    with opener() as f:
+        for at, line in lines_from(f, start):
+            if at >= end:
+                break
+            if not line.isascii():
+                try:
+                    line.decode("utf-8")
+                except UnicodeDecodeError:
+                    valid = False
+            record = line not in (b"", b"\n", b"\r\n")
+            for i in (0, 1):
+                count[i] += record and not quoted[i]
+            if b'"' in line:
+                quoted = [ends_quoted(line, q) for q in quoted]
+    return valid, count[0], quoted[0], count[1], quoted[1]
+
+
+def block_records(opener, start: int, end: int, quoted: bool):
+    """The records that begin in [start, end); the last one may run on beyond it."""
+    def lines(f, quoted):
+        before = quoted  # still inside a record of an earlier block
+        for at, line in lines_from(f, start):
+            if at >= end and (before or not quoted):
+                return
+            if b'"' in line:
+                quoted = ends_quoted(line, quoted)
+            if not before:
+                yield _guard_returns(line.decode("utf-8"))
+            before = before and quoted
+
+    csv.field_size_limit(sys.maxsize)
+    with opener() as f:
+        for row in csv.reader(lines(f, quoted), strict=False):
+            if row:
+                yield [v.replace(RETURN, "\r") for v in row]
+
+
+def first_line(opener):
+    """(has a byte-order mark, ends in CRLF, text) of a file's first line."""
+    with opener() as f:
+        line = f.readline()
+    has_bom, ended = line.startswith(BOM), line.endswith(b"\n")
+    text = line.removeprefix(BOM).removesuffix(b"\n")
+    return has_bom, ended and text.endswith(b"\r"), text.removesuffix(b"\r").decode("utf-8", errors="replace")

@@ -78,10 +78,7 @@ def convert_files(spark: SparkSession, files: DataFrame, flat_path: str, partiti
     names = tokens.column_names()
     if key.lower() not in names:
         raise ValueError(f"no '{key}' column in any CSV header: {names}")
-    clashes = tokens.readable_files().where(
-        F.size(F.array_distinct("header")) < F.size("header")).select("path").collect()
-    if clashes:
-        raise ValueError(f"headers map two names to one column in: {[r[0] for r in clashes]}")
+    tokens.refuse_clashes()
     records = tokens.by_name(names)
     tokens.rejects().write.mode(mode).parquet(rejects_path)
     stored = stage(records, f"{work}/records")  # both sinks get the records of this run alone

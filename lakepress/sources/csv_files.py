@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
 from lakepress.session import join_small, spread, stage
+from lakepress.sources.csv_blocks import tokenize_stored
 
 # Columns of a sales export in the order of the declared layout.
 SALES_FIELDS = (
@@ -161,7 +162,13 @@ class CsvTokens:
     """Staged token table of a set of CSV files and the views built on it."""
 
     def __init__(self, files: DataFrame, folder: str, suffix: str = CSV_SUFFIX):
-        self.table = stage(tokenize(files, suffix), f"{folder}/tokens")
+        if "content" in files.columns:
+            tokens = tokenize(files, suffix)
+        else:  # stored files: large ones are shared out between tasks
+            if "location" not in files.columns:
+                files = files.withColumn("location", F.col("path"))
+            tokens = tokenize_stored(files, folder, suffix, TOKEN_SCHEMA)
+        self.table = stage(tokens, f"{folder}/tokens")
 
     # -- per file
     def file_rows(self) -> DataFrame:
@@ -174,6 +181,13 @@ class CsvTokens:
         return self.file_rows().where(F.col("status").isin("ok", "header_only")
                                       & (F.size("header") > 0))
 
+    def refuse_clashes(self) -> None:
+        """Raise when a header maps two names to one column, as one of them would be lost."""
+        clashes = self.readable_files().where(F.size(F.array_distinct("header")) < F.size("header")) \
+            .select("path").limit(20).collect()
+        if clashes:
+            raise ValueError(f"headers map two names to one column in: {[r[0] for r in clashes]}")
+
     # -- per record
     def records(self) -> DataFrame:
         """Data records with their file's header, field count and acceptance."""
