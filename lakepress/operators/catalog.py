@@ -85,9 +85,47 @@ def same_location(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
-def sync_partitions(spark: SparkSession, name: str) -> None:
-    """Add partitions found on storage; registered partitions are never dropped."""
-    spark.catalog.recoverPartitions(name)
+def _folders(fs, folder, depth: int) -> list[str]:
+    """Paths of the partition folders ``depth`` levels below ``folder``, relative to it."""
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]
+    if depth == 1:
+        return [p.getName() for p in names]
+    return [f"{p.getName()}/{rest}" for p in names for rest in _folders(fs, p, depth - 1)]
+
+
+def _partition_spec(fragment: str) -> str:
+    """'a=1/b=x%20y' as the SQL text (`a` = '1', `b` = 'x y')."""
+    pairs = (part.split("=", 1) for part in fragment.split("/"))
+    return "(" + ", ".join(
+        f"`{key}` = {'null' if raw == DEFAULT_PARTITION else _literal(unquote(raw))}" for key, raw in pairs) + ")"
+
+
+def sync_partitions(spark: SparkSession, name: str) -> int:
+    """Add the partitions found under the table's location that the catalog lacks.
+
+    Registered partitions are never dropped and keep their location, so a compacted
+    partition goes on reading its compacted files. Returns the number added.
+    """
+    location = table_location(spark, name)
+    known = partition_fragments(spark, name)
+    keys = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    new = sorted(set(_folders(fs, root, len(keys))) - set(known))
+    for start in range(0, len(new), 100):
+        clauses = " ".join(f"PARTITION {_partition_spec(f)} LOCATION {_literal(location.rstrip('/') + '/' + f)}"
+                           for f in new[start:start + 100])
+        spark.sql(f"ALTER TABLE {_quoted(name)} ADD IF NOT EXISTS {clauses}")
+    spark.catalog.refreshTable(name)
+    return len(new)
+
+
+def append_rows(spark: SparkSession, name: str, df: DataFrame, keys) -> None:
+    """Add rows to a partitioned table where its partitions now lie; new partitions are registered."""
+    columns = spark.table(name).columns
+    df.select(*columns).hint("rebalance", *keys).write.insertInto(name)
 
 
 def evolve_table(spark: SparkSession, name: str, incoming: T.StructType) -> list[str]:
