@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakepress.functions import filebytes
 from lakepress.session import join_small, stage
-from lakepress.sources.archives import archive_entries
+from lakepress.sources.archives import archive_entries, deal_members, opened
 
 CSV_ZONE_PREFIX = "data/csv"
 
@@ -63,30 +63,42 @@ def resolve_targets(members: DataFrame, prefix: str | None = CSV_ZONE_PREFIX) ->
         .drop("rank_key", "best")
 
 
-def _write_winners_task(zone_root: str):
+LEDGER = "target string, archive string, member string, size bigint, sha256 string"
+
+
+def _ledger_batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((),) * 5
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, pa.int64() if i == 3 else pa.string()) for i, c in enumerate(columns)],
+        ["target", "archive", "member", "size", "sha256"])
+
+
+def _write_from_rows(zone_root: str):
+    """Write the winners listed beside each archive's bytes."""
     def run(batches):
         for batch in batches:
-            out = {"target": [], "archive": [], "member": [], "size": [], "sha256": []}
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content") if "content" in batch.schema.names else None
-            plans = batch.column("winners").to_pylist()
-            for i, path in enumerate(paths):
-                zf = filebytes.open_zip(contents[i].as_py()) if contents is not None \
-                    else filebytes.open_zip_at(path)
+            rows = []
+            for path, content, winners in zip(batch.column("path").to_pylist(), batch.column("content"),
+                                              batch.column("winners").to_pylist()):
+                zf = filebytes.open_zip(content.as_py())
                 if zf is None:
                     raise ValueError(f"archive no longer readable: {path}")
                 with zf:
-                    for w in plans[i]:
-                        size, digest = filebytes.write_member(
-                            zf, w["member_index"], zone_root, w["target"])
-                        out["target"].append(w["target"])
-                        out["archive"].append(path)
-                        out["member"].append(w["member"])
-                        out["size"].append(size)
-                        out["sha256"].append(digest)
-            yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("target", pa.string()), ("archive", pa.string()), ("member", pa.string()),
-                ("size", pa.int64()), ("sha256", pa.string())]))
+                    rows += [(w["target"], path, w["member"], *filebytes.write_member(
+                        zf, w["member_index"], zone_root, w["target"])) for w in winners]
+            yield _ledger_batch(rows)
+    return run
+
+
+def _write_from_storage(zone_root: str):
+    """Write one winner a row, read from its stored archive with seeks."""
+    def run(batches):
+        for batch in batches:
+            winners = batch.to_pylist()
+            yield _ledger_batch([
+                (winners[i]["target"], winners[i]["path"], winners[i]["member"],
+                 *filebytes.write_member(zf, winners[i]["member_index"], zone_root, winners[i]["target"]))
+                for i, zf in opened([w["path"] for w in winners])])
     return run
 
 
@@ -94,15 +106,17 @@ def write_winners(archives: DataFrame, targets: DataFrame, zone_root: str) -> Da
     """Write each winning member under ``zone_root/<target>``; one ledger row per target.
 
     Lazy: the files are written when the returned frame is computed, so write it
-    once and read it back.
+    once and read it back. Members of stored archives (no ``content`` column) are
+    spread over tasks by size.
     """
-    plans = targets.where("winner").groupBy(F.col("path")).agg(
-        F.collect_list(F.struct("member_index", "member", "target")).alias("winners"))
-    cols = ["path"] + (["content"] if "content" in archives.columns else [])
-    work = join_small(archives.select(*cols), plans, "path")
-    return work.mapInArrow(_write_winners_task(zone_root),
-                           "target string, archive string, member string, size bigint, "
-                           "sha256 string")
+    winners = targets.where("winner")
+    if "content" not in archives.columns:
+        size = F.col("size") if "size" in targets.columns else F.lit(1).cast("bigint")
+        here = join_small(winners.select("path", "member_index", "member", "target", size.alias("size")),
+                          archives.select("path").distinct(), "path", "left_semi")
+        return deal_members(here).mapInArrow(_write_from_storage(zone_root), LEDGER)
+    plans = winners.groupBy("path").agg(F.collect_list(F.struct("member_index", "member", "target")).alias("winners"))
+    return join_small(archives.select("path", "content"), plans, "path").mapInArrow(_write_from_rows(zone_root), LEDGER)
 
 
 def _copy_task(root: str, key_column: str):

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "order_records", "csv_files", "landing_archives", "object_events",
-    "stored_objects", "catalog_partitions", "fetch_manifest",
+    "stored_objects", "catalog_partitions", "fetch_manifest", "crawl_runs",
 )
 
 
