@@ -85,6 +85,12 @@ def same_location(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
+def stored_partitions(spark: SparkSession, location: str, depth: int = 1) -> list[str]:
+    """Partition folders found under ``location``, as 'key=value' paths."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return _folders(root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), root, depth)
+
+
 def _folders(fs, folder, depth: int) -> list[str]:
     """Paths of the partition folders ``depth`` levels below ``folder``, relative to it."""
     if not fs.exists(folder):
@@ -111,9 +117,7 @@ def sync_partitions(spark: SparkSession, name: str) -> int:
     location = table_location(spark, name)
     known = partition_fragments(spark, name)
     keys = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    new = sorted(set(_folders(fs, root, len(keys))) - set(known))
+    new = sorted(set(stored_partitions(spark, location, len(keys))) - set(known))
     for start in range(0, len(new), 100):
         clauses = " ".join(f"PARTITION {_partition_spec(f)} LOCATION {_literal(location.rstrip('/') + '/' + f)}"
                            for f in new[start:start + 100])
@@ -198,3 +202,16 @@ def move_partitions(spark: SparkSession, name: str, key: str, new_root: str,
         value = "null" if raw == DEFAULT_PARTITION else _literal(unquote(raw))
         spark.sql(f"ALTER TABLE {_quoted(name)} PARTITION (`{key}` = {value}) "
                   f"SET LOCATION {_literal(new_root.rstrip('/') + '/' + fragment)}")
+
+
+def fragment_value(fragment: str) -> str | None:
+    """The value in a one-key directory name such as 'country=A%2FB'."""
+    raw = fragment.split("=", 1)[1]
+    return None if raw == DEFAULT_PARTITION else unquote(raw)
+
+
+def point_partition(spark: SparkSession, name: str, fragment: str, location: str) -> None:
+    """Make partition ``fragment`` read ``location``; it is registered if the table lacks it."""
+    spec = f"PARTITION {_partition_spec(fragment)}"
+    spark.sql(f"ALTER TABLE {_quoted(name)} ADD IF NOT EXISTS {spec} LOCATION {_literal(location)}")
+    spark.sql(f"ALTER TABLE {_quoted(name)} {spec} SET LOCATION {_literal(location)}")

@@ -46,3 +46,21 @@ SELECT location, (SELECT max(finished_at) FROM s WHERE s.location = r.location)
         AND NOT EXISTS (SELECT 1 FROM s WHERE s.location = r.location AND s.crawl_id = c.crawl_id)) AS first_deprecated_at
 FROM r
 """
+
+REPAIR_COUNTRY_PARTITIONS_SQL = f"""
+WITH typed_sales AS ({TYPED_SALES_SQL}),
+s AS (SELECT *, NULLIF(trim(country, ' '), '') AS t FROM typed_sales),
+n AS (SELECT lower(t) AS k, t, count(*) AS n FROM s WHERE t IS NOT NULL GROUP BY ALL),
+c AS (SELECT k, t AS name FROM n QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, encode(t)) = 1)
+SELECT name AS country, count(*) AS n_rows, count(DISTINCT country) AS n_spellings,
+       CAST(sum(revenue) AS DOUBLE) AS total_revenue
+FROM s LEFT JOIN c ON k = lower(t) GROUP BY name
+"""
+
+# The files of the table depend on how it is compacted, so they are left out here.
+APPEND_MONTHLY_LOADS_SQL = """
+WITH a AS (SELECT CAST(date_trunc('month', file_modified_at) AS DATE) AS month, NULLIF(country, '') AS country,
+                  count(*) AS n_added FROM order_records GROUP BY ALL)
+SELECT month, country, n_added, CAST(sum(n_added) OVER w AS BIGINT) AS n_table_rows, row_number() OVER w = 1 AS is_new
+FROM a WINDOW w AS (PARTITION BY country ORDER BY month)
+"""

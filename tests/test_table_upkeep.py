@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from lakepress.operators import catalog, compaction, crawl, sinks
-from lakepress.plans import table_upkeep
+from lakepress.plans import history_sql, table_upkeep
+from tests.compare import assert_same
 
 UTC = dt.timezone.utc
 
@@ -53,3 +57,30 @@ def test_compacted_partitions_keep_their_files_after_an_append_and_a_sync(spark,
     spark.createDataFrame([(103, "Fiji")], schema).write.mode("append").partitionBy("country").parquet(location)
     assert catalog.sync_partitions(spark, table) == 1 and catalog.sync_partitions(spark, table) == 0
     assert sorted(map(tuple, spark.table(table).select("id", "country").collect())) == sorted(rows + more + [(103, "Fiji")])
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_repairs_and_loads_match_sql(spark, data_dir, tables):
+    root = os.path.join(data_dir, tables)
+    assert assert_same(table_upkeep.repair_country_partitions(spark, root), root, history_sql.REPAIR_COUNTRY_PARTITIONS_SQL)
+    loads = table_upkeep.append_monthly_loads(spark, root)
+    assert loads.where("n_files != 1").isEmpty()
+    assert assert_same(loads.drop("n_files"), root, history_sql.APPEND_MONTHLY_LOADS_SQL)
+
+
+def test_merged_partitions(spark, tmp_path):
+    schema, table, location = "id bigint, country string", "merged_test", f"{tmp_path}/t"
+    rows = [(1, " Peru"), (2, "peru"), (3, "Peru "), (4, "  "), (5, None), (6, "Ü/b"), (7, "ü/B"), (8, "Fiji"), (9, "peru ")]
+    df = spark.createDataFrame(rows, schema)
+    sinks.write_partitioned(df, location, ["country"])
+    crawl.crawl_table(spark, table, location, df.schema, "country", f"{tmp_path}/1")
+    names = table_upkeep.merged_spellings(spark.table(table), "country")
+    assert table_upkeep.merge_partitions(spark, table, "country", names, f"{tmp_path}/m") == 6
+    want = {1: "Peru", 2: "Peru", 3: "Peru", 9: "Peru", 4: None, 5: None, 6: "Ü/b", 7: "Ü/b", 8: "Fiji"}
+    assert dict(map(tuple, spark.table(table).select("id", "country").collect())) == want
+    assert [f for f in spark.table(table).where("country = 'Fiji'").inputFiles() if "/t/country=Fiji" in f]
+    again = table_upkeep.merged_spellings(spark.table(table), "country")
+    assert table_upkeep.merge_partitions(spark, table, "country", again, f"{tmp_path}/m2") == 0
+    crawl.crawl_table(spark, table, location, df.schema, "country", f"{tmp_path}/2")
+    states = {r.country: r.state for r in crawl.partition_states(spark, table, "country").collect()}
+    assert states["peru"] == states["  "] == "DEPRECATED" and states["Peru"] == states[None] == "ACTIVE"
