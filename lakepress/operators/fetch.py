@@ -51,7 +51,7 @@ def default_opener(url: str, timeout: float, headers: dict):
 
 def _fetch_task(landing_root: str, timeout: float, headers: dict, opener):
     def fetch_one(url, target):
-        status, n, digest = None, None, None
+        status, n, digest, tmp = None, None, None, None
         if ".." in target.split("/") or target.startswith("/"):
             return None, None, None, f"target outside the landing zone: {target}"
         try:
@@ -75,14 +75,17 @@ def _fetch_task(landing_root: str, timeout: float, headers: dict, opener):
                         out.write(chunk)
                 promised = getattr(response, "headers", None) and response.headers.get("Content-Length")
                 if promised and int(promised) != n:
-                    fs.delete_file(tmp)
                     return status, None, None, f"got {n} of {promised} bytes"
                 fs.move(tmp, final)
+                tmp = None
                 return status, n, h.hexdigest(), None
         except urllib.error.HTTPError as exc:
             return exc.code, None, None, f"HTTP {exc.code}"
         except Exception as exc:
             return status, None, None, f"{type(exc).__name__}: {exc}"
+        finally:
+            if tmp is not None and fs.get_file_info(tmp).is_file:  # the part of a failed download
+                fs.delete_file(tmp)
 
     def run(batches):
         for batch in batches:
@@ -120,3 +123,24 @@ def fetch_urls(manifest: DataFrame, landing_root: str, timeout: float = 30.0,
 def split_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(stored downloads, failures) of a fetch ledger."""
     return ledger.where(F.col("error").isNull()), ledger.where(F.col("error").isNotNull())
+
+
+def _read_task(landing_root: str):
+    def run(batches):
+        for batch in batches:
+            for target in batch.column("target").to_pylist():  # one file at a time in memory
+                fs, base = filebytes._filesystem(landing_root)
+                path = f"{base.rstrip('/')}/{target}"
+                with fs.open_input_file(path) as f:
+                    content = f.read()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([target]), pa.array([fs.get_file_info(path).mtime], pa.timestamp("us", tz="UTC")),
+                     pa.array([len(content)], pa.int64()), pa.array([content], pa.binary())],
+                    ["path", "modification_time", "length", "content"])
+    return run
+
+
+def stored_downloads(ledger: DataFrame, landing_root: str) -> DataFrame:
+    """The files that a fetch ledger lists as stored, as whole-file rows, whatever their names."""
+    return split_ledger(ledger)[0].select("target").mapInArrow(
+        _read_task(landing_root), "path string, modification_time timestamp, length bigint, content binary")

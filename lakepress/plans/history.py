@@ -69,7 +69,7 @@ def restore_table_as_of(spark: SparkSession, root: str) -> DataFrame:
     last = archives.agg(F.max(month)).first()[0]
     originals = archive_originals(archives, f"{run}/store", f"{run}/originals").select(
         "source", F.concat(F.lit(f"{run}/store/"), "archive_key").alias("path"))
-    zips = archives.where(F.regexp_extract("path", r"^[^/]*/(.*)$", 1).endswith(".zip")).select(
+    zips = archives.where(F.col("path").endswith(".zip")).select(
         F.col("path").alias("source"), "modification_time")
     uploads = stage(originals.join(zips, "source"), f"{run}/uploads")
     stored = uploads.groupBy("path").agg(F.min("modification_time").alias("modification_time"))
