@@ -2,7 +2,7 @@
 
 Each text is a set of hashed word shingles. In every tree a set follows one
 min-hash of its own into a node, so that similar sets tend to meet. Small nodes are
-compared exhaustively; large ones branch again by several further min-hashes.
+compared exhaustively; large ones branch again by further min-hashes until they fit.
 Independent trees make it all but certain that a similar pair meets somewhere.
 
 Nodes compare short signatures only and yield groups of sets that may be linked.
@@ -28,11 +28,14 @@ from lakepress.session import read_table, run_folder, stage
 
 TREES = 8  # a pair of similarity 0.8 misses all of them once in 400,000 times
 BRANCHES = 6
+LEVELS = 3  # times that a node may branch
 SIGNATURE = 64
 # Agreeing places of two signatures that make a link possible: five standard
 # deviations below what sets of similarity 0.8 agree in.
 MIN_AGREEMENT = 35
 NODE = 4000  # sets compared with each other in one task
+GROUP_SHINGLES = 8_000_000  # shingles of the texts compared in one task, about
+SLOTS = 1 << 20
 
 _random = np.random.default_rng(20240229)
 MULTIPLIERS = _random.integers(1, 2**62, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -77,7 +80,7 @@ def sketches(texts: pa.Array, size: int) -> pa.StructArray:
         for i in range(0, len(s), 2000):
             least = np.minimum(least, (s[i:i + 2000, None] * MULTIPLIERS).min(axis=0))
         keys.append(blake2b(s.tobytes(), digest_size=16).digest())
-        paths.append(least[:TREES + BRANCHES].view(np.int64))
+        paths.append(least[:TREES + LEVELS * BRANCHES].view(np.int64))
         signatures.append((_mix(least) >> np.uint64(56)).astype(np.uint8).tobytes())
     return pa.StructArray.from_arrays(
         [pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
@@ -171,27 +174,37 @@ def _in_groups(rows: DataFrame) -> DataFrame:
     return rows.repartition("group").sortWithinPartitions("group")
 
 
-def _nodes(sets: DataFrame) -> DataFrame:
-    """(group, set_key, signature): the nodes of all trees, none much above ``NODE`` sets."""
-    def sized(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "group")
-
-    first = sized(sets.select("set_key", "signature", "paths", F.posexplode(
-        F.slice("paths", 1, TREES)).alias("tree", "value")).withColumn("group", F.xxhash64("tree", "value")))
-    again = sized(first.where(F.col("n") > NODE).select(
-        "set_key", "signature", "group", F.posexplode(F.slice("paths", TREES + 1, BRANCHES)).alias("i", "value"))
-        .withColumn("group", F.xxhash64("group", "i", "value")))
-    # Sets that stay together whatever the branch are alike: parts of such a node are
-    # compared, each with the same quarter of a part, which ties the parts together.
-    parts = F.ceil(F.col("n") / NODE).cast("int")
+def _pairs_of_parts(parts, *group) -> F.Column:
+    """One group for every pair that a set's part makes with the ``parts`` of its group."""
     own = F.pmod(F.xxhash64("set_key"), parts).cast("int")
-    everywhere = F.pmod(F.xxhash64("group", "set_key"), 4 * parts) == 0
-    split = again.where(F.col("n") > NODE).withColumn("part", F.explode(
-        F.when(everywhere, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(own))))
-    columns = ["group", "set_key", "signature"]
-    return (first.where(F.col("n") <= NODE).select(columns)
-            .unionByName(again.where(F.col("n") <= NODE).select(columns))
-            .unionByName(split.withColumn("group", F.xxhash64("group", "part")).select(columns)))
+    return F.transform(F.sequence(F.lit(0), parts - 1),
+                       lambda other: F.xxhash64(*group, F.least(own, other), F.greatest(own, other)))
+
+
+def _nodes(sets: DataFrame, folder: str) -> DataFrame:
+    """(group, set_key, signature): the nodes of all trees with two sets or more.
+
+    Only keys are dealt out until it is known which sets share a node. Sets that still
+    share a large one after all branches are alike: every pair of its parts is compared.
+    """
+    def branch(rows: DataFrame, start: int, n: int, *parent: str) -> DataFrame:
+        return rows.select(*parent, "set_key", F.posexplode(F.slice("paths", start + 1, n)).alias("i", "value")).select(
+            F.xxhash64(*parent, "i", "value").alias("group"), "set_key")
+
+    nodes, small = branch(sets, 0, TREES), []
+    for level in range(LEVELS + 1):
+        sizes = nodes.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+        nodes = stage(nodes.join(sizes, "group"), f"{folder}/nodes-{level}")
+        small.append(nodes.where(F.col("n") <= NODE).select("group", "set_key"))
+        large = nodes.where(F.col("n") > NODE)
+        if level == LEVELS or large.isEmpty():
+            break
+        nodes = branch(large.join(sets.select("set_key", "paths"), "set_key"), TREES + level * BRANCHES, BRANCHES, "group")
+    parts = F.ceil(2 * F.col("n") / NODE).cast("int")
+    keys = large.select(F.explode(_pairs_of_parts(parts, "group")).alias("group"), "set_key")
+    for nodes in small:
+        keys = keys.unionByName(nodes)
+    return keys.join(sets.select("set_key", "signature"), "set_key")
 
 
 class NearDuplicates:
@@ -210,19 +223,24 @@ class NearDuplicates:
                      .select(*[c for c in docs.columns if c != "text"], "text_key", "_s.*"), f"{folder}/rows")
         sets = rows.where("set_key is not null").groupBy("set_key").agg(
             F.first("paths").alias("paths"), F.first("signature").alias("signature"),
-            F.min("text_key").alias("text_key"))
+            F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"))
         edge = StructType().add("a", BinaryType()).add("b", BinaryType())
-        possible = _in_groups(_nodes(stage(sets, f"{folder}/sets"))).mapInArrow(_possible_links, edge)
-        groups = connected_components(possible).withColumnsRenamed({"node": "set_key", "component": "g"})
+        sets = stage(sets, f"{folder}/sets")
+        possible = _in_groups(_nodes(sets, folder)).mapInArrow(_possible_links, edge)
+        groups = connected_components(possible).withColumnsRenamed({"node": "set_key", "component": "g"}).join(
+            sets.select("set_key", "text_key", "n_shingles"), "set_key")
         # Groups beyond one task are cut in parts, and every pair of parts is compared.
-        parts = groups.groupBy("g").agg(F.ceil(F.count("*") / NODE).cast("int").alias("parts"))
-        own = F.pmod(F.xxhash64("set_key"), "parts").cast("int")
-        members = (groups.join(parts, "g").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                   .select("set_key", F.xxhash64("g", F.least(own, "other"), F.greatest(own, "other")).alias("group")))
-        texts = stage(members.join(docs.sparkSession.read.parquet(f"{folder}/sets").select("set_key", "text_key"),
-                                   "set_key"), f"{folder}/members")
-        whole = (docs.select(text_key(F.col("text")).alias("text_key"), "text")
-                 .join(texts.select("text_key").distinct(), "text_key", "left_semi").dropDuplicates(["text_key"]))
+        excess = F.greatest(F.count("*") / NODE, F.sum("n_shingles") / GROUP_SHINGLES)
+        parts = groups.groupBy("g").agg(F.when(excess <= 1, 1).otherwise(F.ceil(2 * excess)).cast("int").alias("parts"))
+        texts = stage(groups.join(parts, "g").select(
+            F.explode(_pairs_of_parts(F.col("parts"), "g")).alias("group"), "set_key", "text_key"), f"{folder}/members")
+        # Most texts have no possible link. Those outside the slots of the wanted ones, of
+        # which there are at most SLOTS, are left out before any text is moved.
+        slot = F.pmod(F.xxhash64("text_key"), F.lit(SLOTS)).alias("slot")
+        wanted = texts.select("text_key").distinct()
+        whole = (docs.select(text_key(F.col("text")).alias("text_key"), "text").select("*", slot)
+                 .join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
+                 .join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"]))
         linked = connected_components(_in_groups(texts.join(whole, "text_key").select("group", "set_key", "text"))
                                       .mapInArrow(_exact_links(shingle_words, percent), edge))
         self.rows = (rows.drop("paths", "signature")
