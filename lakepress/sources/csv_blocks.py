@@ -12,6 +12,8 @@ A file smaller than a block is a single block; nothing else depends on size.
 
 from __future__ import annotations
 
+import itertools
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,7 +63,15 @@ def settled_blocks(scan: DataFrame) -> DataFrame:
 
 
 def _token_task(block: int, suffix: str, schema: list[tuple[str, pa.DataType]]):
-    def rows_of(b):
+    def token_batch(b: dict, n: int, values: dict[str, list]) -> pa.RecordBatch:
+        """``n`` token rows of a block's file; columns without values are null."""
+        same = {c: [b[c]] * n for c in ("path", "modification_time", "length")}
+        columns = same | values
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[name], kind) if name in columns else pa.nulls(n, kind) for name, kind in schema],
+            [name for name, _ in schema])
+
+    def block_tokens(b: dict):
         """The file's own row, if its first record begins here, then the records."""
         named = b["path"].endswith(suffix)
         readable = named and b["valid"] and b["total"] > 0
@@ -74,24 +84,18 @@ def _token_task(block: int, suffix: str, schema: list[tuple[str, pa.DataType]]):
             raw = next(records, [])
             status = ("skipped_name" if not named else "empty" if not b["length"] else "not_utf8" if not b["valid"]
                       else "ok" if b["total"] > 1 else "header_only")
-            known = status in ("ok", "header_only")
-            yield {"status": status, "has_bom": has_bom, "crlf": crlf, "header_line": line if known else None,
-                   "raw_header": raw if known else None, "header": [filebytes.snake(n) for n in raw] if known else None}
+            known = {"header_line": [line], "raw_header": [raw], "header": [[filebytes.snake(n) for n in raw]]}
+            yield token_batch(b, 1, {"status": [status], "has_bom": [has_bom], "crlf": [crlf]}
+                              | (known if status in ("ok", "header_only") else {}))
             number = 1
-        for number, fields in enumerate(records, number):
-            yield {"record_no": number, "fields": fields}
+        while fields := list(itertools.islice(records, FLUSH_ROWS)):
+            yield token_batch(b, len(fields), {"record_no": range(number, number + len(fields)), "fields": fields})
+            number += len(fields)
 
     def run(batches):
         for batch in batches:
             for b in batch.to_pylist():
-                same, held = {c: b[c] for c in ("path", "modification_time", "length")}, []
-                for row in rows_of(b):
-                    held.append(same | row)
-                    if len(held) == FLUSH_ROWS:
-                        yield pa.RecordBatch.from_pylist(held, schema=pa.schema(schema))
-                        held = []
-                if held:
-                    yield pa.RecordBatch.from_pylist(held, schema=pa.schema(schema))
+                yield from block_tokens(b)
     return run
 
 
