@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakepress.functions.text import partition_value
 from lakepress.functions.typing import money_total, typed_columns
-from lakepress.operators import catalog, sinks
+from lakepress.operators import catalog, crawl, sinks
 from lakepress.operators.merge import merge_into_partitioned
 from lakepress.plans.sales_quality import VERSION_COLUMNS, latest_versions
 from lakepress.session import read_table, run_folder, stage
@@ -149,8 +149,8 @@ def crawl_partitioned_output(spark: SparkSession, root: str,
                              table: str = TABLE) -> DataFrame:
     """Catalog crawl after conversion: register new partitions, deprecate vanished ones.
 
-    The registry of partitions (``catalog_partitions``) is rewritten into the run
-    folder with updated states and the new partitions added; nothing is removed.
+    Each partition's state is kept with the table (see ``operators.crawl``), so later
+    crawls know it; nothing is removed.
     """
     run = run_folder(spark, "crawl")
     src = records(spark, root)
@@ -174,8 +174,9 @@ def crawl_partitioned_output(spark: SparkSession, root: str,
     status = j.select(F.coalesce(observed[KEY], F.col("reg_country")).alias(KEY), "n_rows",
                       F.when(F.col("n_rows").isNotNull(), "ACTIVE").otherwise("DEPRECATED")
                       .alias("state"))
-    status.write.parquet(f"{run}/partition_states")
-    return spark.read.schema(status.schema).parquet(f"{run}/partition_states")
+    status = stage(status, f"{run}/partition_states")
+    crawl.record_states(spark, table, KEY, status.select(KEY, "state"), f"{run}/crawl")
+    return status
 
 
 def merge_order_corrections(spark: SparkSession, root: str,
