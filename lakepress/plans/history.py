@@ -122,3 +122,27 @@ def partition_state_history(spark: SparkSession, root: str) -> DataFrame:
     missed = after.join(finds, ["location", "n"], "left_anti").groupBy("location").agg(F.min("n").alias("n"))
     missed = missed.join(numbers.select("n", F.col("at").alias("first_deprecated_at")), "n", "left").drop("n")
     return registered.join(missed, "location", "left").select("location", "last_active_at", "first_deprecated_at")
+
+
+def file_withdrawal_impact(spark: SparkSession, root: str) -> DataFrame:
+    """For each sales file, how the current orders would change if it alone were taken back.
+
+    Each order needs only its newest row of every file, and of those the newest two: the
+    second takes over where the first one's file goes.
+    """
+    rows = sales_view(spark, root, keep=("file_modified_at",)).where("order_id is not null")
+    per_file = rows.groupBy("order_id", "source_file").agg(
+        F.max(F.struct("file_modified_at", "source_file", "line_no", "revenue")).alias("v"))
+    newest = Window.partitionBy("order_id").orderBy(F.desc("v"))
+    orders = per_file.withColumn("place", F.row_number().over(newest)).where("place <= 2").groupBy("order_id").agg(
+        F.max("v").alias("now"), F.min("v").alias("then"), F.count("*").alias("n"))
+    reverts = (F.col("n") == 2).cast("bigint")
+    revenue = lambda version: F.coalesce(F.col(f"{version}.revenue"), F.lit(0).cast("decimal(18,2)"))
+    changes = orders.select(
+        "now.source_file", (1 - reverts).alias("removed"), reverts.alias("reverted"),
+        (revenue("then") * reverts - revenue("now")).cast("decimal(20,2)").alias("change"))
+    files = read_table(spark, root, "order_records").select("source_file").distinct().selectExpr(
+        "source_file", "0L AS removed", "0L AS reverted", "cast(0 AS decimal(20,2)) AS change")
+    return changes.unionByName(files).groupBy("source_file").agg(
+        F.sum("removed").alias("n_removed"), F.sum("reverted").alias("n_reverted"),
+        F.sum("change").cast("double").alias("revenue_change"))

@@ -64,3 +64,16 @@ WITH a AS (SELECT CAST(date_trunc('month', file_modified_at) AS DATE) AS month,
 SELECT month, country, n_added, CAST(sum(n_added) OVER w AS BIGINT) AS n_table_rows, row_number() OVER w = 1 AS is_new
 FROM a WINDOW w AS (PARTITION BY country ORDER BY month)
 """
+
+FILE_WITHDRAWAL_IMPACT_SQL = f"""
+WITH typed_sales AS ({TYPED_SALES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY file_modified_at DESC, source_file DESC, line_no DESC) AS i
+      FROM typed_sales WHERE order_id IS NOT NULL),
+current_rows AS (SELECT * FROM r WHERE i = 1),
+following AS (SELECT r.order_id, arg_min(coalesce(r.revenue, 0), r.i) AS revenue
+              FROM r JOIN current_rows c ON r.order_id = c.order_id AND r.source_file <> c.source_file GROUP BY 1)
+SELECT f.source_file, count(c.order_id) FILTER (WHERE n.order_id IS NULL) AS n_removed, count(n.order_id) AS n_reverted,
+       CAST(coalesce(sum(coalesce(n.revenue, 0) - coalesce(c.revenue, 0)), 0) AS DOUBLE) AS revenue_change
+FROM (SELECT DISTINCT source_file FROM order_records) f LEFT JOIN current_rows c USING (source_file)
+LEFT JOIN following n ON n.order_id = c.order_id GROUP BY 1
+"""

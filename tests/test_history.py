@@ -22,7 +22,8 @@ def root(request, data_dir):
     (history.order_version_history, history_sql.ORDER_VERSION_HISTORY_SQL),
     (history.revenue_restatements, history_sql.REVENUE_RESTATEMENTS_SQL),
     (history.partition_state_history, history_sql.PARTITION_STATE_HISTORY_SQL),
-], ids=["versions", "restatements", "partition_states"])
+    (history.file_withdrawal_impact, history_sql.FILE_WITHDRAWAL_IMPACT_SQL),
+], ids=["versions", "restatements", "partition_states", "withdrawals"])
 def test_history_matches_sql(spark, root, query, sql):
     assert assert_same(query(spark, root), root, sql) > 0
 
