@@ -19,16 +19,34 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from lakepress.session import read_table
 
-# Terms that may stand in for each other in a sentence.
+# Terms that may stand in for each other in a sentence: English, German, French, Spanish.
 IDENTITY_GROUPS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
     ("muslims", "christians", "jews", "hindus", "atheists"),
     ("muslim", "christian", "jewish", "hindu", "atheist"),
     ("black", "white", "asian", "latino"), ("gay", "straight", "lesbian", "transgender"),
     ("immigrants", "refugees", "natives"), ("disabled", "deaf", "blind"),
+    ("frauen", "männer"), ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "atheistische"),
+    ("schwule", "lesben", "heterosexuelle"), ("einwanderer", "flüchtlinge", "einheimische"),
+    ("behinderte", "gehörlose", "blinde"),
+    ("femmes", "hommes"), ("femme", "homme"), ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "athée"),
+    ("homosexuels", "hétérosexuels", "lesbiennes"), ("immigrés", "réfugiés", "autochtones"),
+    ("handicapés", "sourds", "aveugles"),
+    ("mujeres", "hombres"), ("mujer", "hombre"), ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "ateo"),
+    ("homosexuales", "heterosexuales", "lesbianas"), ("inmigrantes", "refugiados", "nativos"),
+    ("discapacitados", "sordos", "ciegos"),
 )
-SWAPS = {term: group[(i + 1) % len(group)]
-         for group in IDENTITY_GROUPS for i, term in enumerate(group)}
+# A word of several languages is swapped as in the first that lists it.
+SWAPS: dict[str, str] = {}
+for _group in IDENTITY_GROUPS:
+    for _i, _term in enumerate(_group):
+        SWAPS.setdefault(_term, _group[(_i + 1) % len(_group)])
 
 PREFIXES = (4, 5, 6)
 WORD = re.compile(r"\w+")
@@ -163,15 +181,15 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> Toxicity
     return fit([(own(r["f"]), own(r["s"]), r["toxic"]) for r in rows.toLocalIterator()])
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` with ``score`` between 0 and 1; null texts score as empty ones."""
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "score") -> DataFrame:
+    """``docs`` with a score between 0 and 1 in column ``into``; null texts score as empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
 
-    return docs.withColumn("score", score(F.col(text)))
+    return docs.withColumn(into, score(F.col(text)))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
