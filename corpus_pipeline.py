@@ -1,7 +1,8 @@
 """Clean a corpus for training: five stages from raw documents to the final mix.
 
 Each stage takes the documents that the one before it kept and returns them with
-the columns of ``documents``; the last adds the number of each copy.
+the columns of ``documents``, whatever their names; the last adds the number of each copy.
+A null text counts as an empty one and stays; repeated texts are reduced by the second stage.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from lakepress.session import read_table, run_folder, stage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier, fitted on the labelled ones, doesn't find toxic."""
-    model = toxicity.train(docs, read_table(spark, root, "labels"))
-    return toxicity.with_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    model, score = toxicity.train(docs, read_table(spark, root, "labels")), "_toxicity"
+    while score in docs.columns:
+        score += "_"
+    return toxicity.with_toxicity(docs, model, into=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,7 +36,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with a mark in place of each secret and their lengths brought up to date."""
-    return secrets.redact_secrets(docs).withColumn(
+    hidden = secrets.redact_secrets(docs)
+    return hidden if "n_chars" not in docs.columns else hidden.withColumn(
         "n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
 
 
