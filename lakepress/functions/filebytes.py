@@ -99,13 +99,27 @@ def stored_size(uri: str) -> int:
     return filesystem.get_file_info(path).size or 0
 
 
+def stored_digest(uri: str):
+    """(sha256 hex, bytes) of a stored object, read in chunks."""
+    h, n = hashlib.sha256(), 0
+    with stream_opener(uri=uri)() as f:
+        while chunk := f.read(CHUNK):
+            h.update(chunk)
+            n += len(chunk)
+    return h.hexdigest(), n
+
+
 def open_zip_at(uri: str):
     """A ``ZipFile`` reading the stored object ``uri`` with seeks (no full download).
 
-    None when the object holds no readable ZIP directory.
+    None when the object holds no readable ZIP directory. Small objects are read in one
+    go: the look for a directory may seek to before their start, which only bytes in memory allow.
     """
     filesystem, path = _filesystem(uri)
     handle = filesystem.open_input_file(path)
+    if handle.size() <= CHUNK:
+        with handle:
+            return open_zip(handle.read())
     try:
         return zipfile.ZipFile(handle)
     except Exception:

@@ -16,9 +16,10 @@ from lakepress.operators.extract import (
     CSV_ZONE_PREFIX, accepted_members, archive_problems, copy_objects, csv_member_counts,
     extract_archives, resolve_targets, storage_key, write_winners,
 )
+from lakepress.operators.nested import extract_nested
 from lakepress.plans.event_reports import filter_landing_objects
 from lakepress.session import join_small, read_table, run_folder, stage
-from lakepress.sources.archives import archive_entries
+from lakepress.sources.archives import archive_entries, with_digest
 
 LANDING_BUCKET = "acme-salesdrop-raw"
 ARCHIVE_PREFIX = "archive"
@@ -112,6 +113,11 @@ def extract_members(spark: SparkSession, root: str) -> DataFrame:
     return stage(write_winners(archives, targets, f"{run}/zone"), f"{run}/ledger")
 
 
+def extract_nested_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the landing archives and all archives inside them; one row per target written."""
+    return extract_nested(landing(spark, root), run_folder(spark, "nested"))["ledger"]
+
+
 def archive_content_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Landing objects with identical bytes, grouped by SHA-256."""
     a = landing(spark, root).select("path", F.sha2("content", 256).alias("sha256"),
@@ -129,10 +135,9 @@ def archive_key_column(prefix: str = ARCHIVE_PREFIX):
 
 def archive_keys(archives: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """source, sha256, archive_key ('<prefix>/<sha256>/<base name>') and n_bytes."""
-    return archives.select(
-        F.col("path").alias("source"), F.sha2("content", 256).alias("sha256"),
-        archive_key_column(prefix).alias("archive_key"),
-        F.length("content").cast("bigint").alias("n_bytes"))
+    return with_digest(archives).select(
+        F.col("path").alias("source"), "sha256",
+        F.concat_ws("/", F.lit(prefix), "sha256", base_name("path")).alias("archive_key"), "n_bytes")
 
 
 def archive_original_downloads(spark: SparkSession, root: str) -> DataFrame:

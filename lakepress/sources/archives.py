@@ -154,3 +154,17 @@ def archive_entries(archives: DataFrame, verify: bool = False) -> DataFrame:
     src = spread(archives.select(*cols))
     return src.mapInArrow(_entries_task(verify), ENTRY_SCHEMA)
 
+
+def _digest_task(batches):
+    for batch in batches:
+        found = [filebytes.stored_digest(p) for p in batch.column("path").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array([d for d, _ in found], pa.string()),
+                                          pa.array([n for _, n in found], pa.int64())], ["path", "sha256", "n_bytes"])
+
+
+def with_digest(archives: DataFrame) -> DataFrame:
+    """``path``, ``sha256`` and ``n_bytes`` of every archive, from its row or its stored object."""
+    if "content" in archives.columns:
+        return archives.select("path", F.sha2("content", 256).alias("sha256"),
+                               F.length("content").cast("bigint").alias("n_bytes"))
+    return spread(archives.select("path")).mapInArrow(_digest_task, "path string, sha256 string, n_bytes bigint")
