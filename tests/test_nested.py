@@ -64,7 +64,7 @@ ARCHIVES = {
     "b.zip": zipped({"in/bad.zip": b"no archive", "none.zip": b"", "UPPER.ZIP": LEAF, "up.zip": zipped({"../x.csv": b""})}),
     "c.zip": zipped({"only.csv": b"first", "in/twin.zip": b"replaced by no archive"}),
     "d.dat": zipped({"leaf.zip": LEAF, "empty.zip": zipped({})}),
-    "e.zip": b"", "f.zip": zipped({"again.zip": TWIN})[:-30],
+    "e.zip": b"", "f.zip": zipped({"again.zip": TWIN})[:100],
 }
 
 
