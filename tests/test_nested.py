@@ -60,7 +60,8 @@ def expected(archives: list[dict]):
 LEAF = zipped({"x.csv": b"a\n1\n", "deep/é.csv": b"a\n2\n", "folder/": b""})
 TWIN = zipped({"one.zip": LEAF, "two.zip": LEAF, "x.csv": b"a\n3\n"})
 ARCHIVES = {
-    "a.zip": zipped({"x.csv": b"old", "in/twin.zip": TWIN, "again.zip": TWIN}),
+    "a.zip": zipped({"x.csv": b"old", "in/twin.zip": TWIN, "again.zip": TWIN,
+                     "first.zip": zipped({"second.zip": zipped({"third.csv": b"a\n4\n"})})}),
     "b.zip": zipped({"in/bad.zip": b"no archive", "none.zip": b"", "UPPER.ZIP": LEAF, "up.zip": zipped({"../x.csv": b""})}),
     "c.zip": zipped({"only.csv": b"first", "in/twin.zip": b"replaced by no archive"}),
     "d.dat": zipped({"leaf.zip": LEAF, "empty.zip": zipped({})}),
