@@ -1,9 +1,10 @@
 """Licences of files: notices compared with templates, then inherited from folders.
 
 The words around every mention of a licence, across line ends, are compared with
-templates of usual wordings by the cosine of their sparse TF-IDF vectors. A window
-as long as the template moves over them, so names and sentences around the wording
-don't count. A licence file speaks for its folder: files with no notice of their
+templates by the cosine of their sparse TF-IDF vectors. Short licences are templates
+as a whole, so that relatives which differ in one clause are told apart; all have
+their names and usual headers. A window as long as the template moves over the words, so
+names and sentences around the wording don't count. A mention after a "not" is none. A licence file speaks for its folder: files with no notice of their
 own take the licence of the nearest folder above them that has one.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from lakepress.session import run_folder, stage
 
-def _gnu(name: str, short: str, version: int) -> tuple[str, ...]:
+def _gnu(name: str, short: str, version: int | str) -> tuple[str, ...]:
     """Wordings of the GNU licences, from titles, file headers and short mentions."""
     published = f"gnu {name} as published by the free software foundation"
     return (f"gnu {name} version {version}", f"gnu {name} {version}", f"version {version} of the gnu {name}",
@@ -39,22 +40,66 @@ TEMPLATES = {
             "any person obtaining a copy of this software"),
     "GPL-2.0": _gnu("general public license", "gpl", 2),
     "GPL-3.0": _gnu("general public license", "gpl", 3),
+    "LGPL-2.0": _gnu("library general public license", "lgpl", 2),
+    "LGPL-2.1": _gnu("lesser general public license", "lgpl", "2.1"),
     "LGPL-3.0": _gnu("lesser general public license", "lgpl", 3),
     "AGPL-3.0": _gnu("affero general public license", "agpl", 3),
     "MPL-2.0": ("mozilla public license version 2", "mozilla public license 2", "mpl version 2", "mpl 2"),
-    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "redistribution and use in source and "
-                     "binary forms with or without modification are permitted"),
+    "BSD-2-Clause": ("bsd 2 clause", "2 clause bsd", "simplified bsd license"),
+    "BSD-3-Clause": ("bsd 3 clause", "3 clause bsd", "new bsd license", "modified bsd license"),
+    "ISC": ("isc license", "license isc", "license identifier isc"),
+    "0BSD": ("0 bsd", "zero clause bsd"),
     "CC-BY-4.0": _creative_commons("by", ""),
     "CC-BY-SA-4.0": _creative_commons("by sa", "sharealike"),
     "CC-BY-NC-4.0": _creative_commons("by nc", "noncommercial"),
 }
+_REDISTRIBUTION = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution. """
+_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission. """
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and any express or implied
+warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose
+are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental,
+special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services;
+loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether in
+contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this
+software, even if advised of the possibility of such damage."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted"""
+_ISC_NOTICE = ", provided that the above copyright notice and this permission notice appear in all copies"
+_ISC_DISCLAIMER = """. The software is provided "as is" and the author disclaims all warranties with regard to this software
+including all implied warranties of merchantability and fitness. In no event shall the author be liable for any special,
+direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or profits, whether
+in an action of contract, negligence or other tortious action, arising out of or in connection with the use or
+performance of this software."""
+# Short licences in full, without title and copyright line.
+WHOLE_TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software. The software is provided
+"as is", without warranty of any kind, express or implied, including but not limited to the warranties of
+merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or copyright holders
+be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from,
+out of or in connection with the software or the use or other dealings in the software.""",
+    "BSD-2-Clause": _REDISTRIBUTION + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _REDISTRIBUTION + _NO_ENDORSEMENT + _BSD_DISCLAIMER,
+    "ISC": _ISC_GRANT + _ISC_NOTICE + _ISC_DISCLAIMER,
+    "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
+}
+WHOLE_COSINE = 0.85  # least cosine of a whole text: names of holders may differ, clauses may not
 # Words of templates that a notice may lack; the others name the licence and its version.
 OPTIONAL = frozenset("a and any as either in is of or the this to version with".split())
 LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying"
 ABOUT_LICENCES = re.compile(r"licen[cs]|copyright|spdx|permission\s|redistribution|gpl|\bmpl", re.I)
 TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 SPELLINGS = {"licence": "license", "v": "version"}
-# Words on either side of a mention that belong to its notice: the longest template.
+NEGATIONS = frozenset("not no never isn aren wasn without cannot nor neither".split())
+# Words on either side of a mention that belong to its notice: the longest wording.
 REACH = max(len(x.split()) for texts in TEMPLATES.values() for x in texts)
 # Words in fewer notices than one in so many weigh alike, so weights don't grow with the number of files.
 RAREST = 1000
@@ -66,6 +111,21 @@ def terms(text: str) -> list[str]:
     return [SPELLINGS.get(t) or (re.sub(r"(\.0)+$", "", t) if t[0].isdigit() else t) for t in found]
 
 
+WHOLE_TERMS = {name: terms(text) for name, text in WHOLE_TEXTS.items()}
+OPENINGS = frozenset(tuple(words[:2]) for words in WHOLE_TERMS.values())
+WHOLE_REACH = max(map(len, WHOLE_TERMS.values()))
+
+
+def is_negated(words: list[str], at: int) -> bool:
+    """Whether a negation stands up to five words before ``at``, with no 'but' in between."""
+    for w in reversed(words[max(0, at - 5):at]):
+        if w == "but":
+            return False
+        if w in NEGATIONS:
+            return True
+    return False
+
+
 def find_notices(text: str | None) -> list[str]:
     """Runs of words within reach of a mention of a licence, in the order of the text."""
     if not text or not ABOUT_LICENCES.search(text):
@@ -73,10 +133,11 @@ def find_notices(text: str | None) -> list[str]:
     words, spans = terms(text), []
     for i, w in enumerate(words):
         if ABOUT_LICENCES.search(w) or w == "permission":
+            end = i + 1 + (WHOLE_REACH if tuple(words[i:i + 2]) in OPENINGS else REACH)
             if spans and i - REACH <= spans[-1][1]:
-                spans[-1][1] = i + REACH + 1
+                spans[-1][1] = max(spans[-1][1], end)
             else:
-                spans.append([max(0, i - REACH), i + REACH + 1])
+                spans.append([max(0, i - REACH), end])
     return [" ".join(words[i:j]) for i, j in spans]
 
 
@@ -96,22 +157,33 @@ class Templates:
         for name, texts in TEMPLATES.items():
             for words in map(str.split, texts):
                 self.wordings.append((name, len(words), frozenset(words) - OPTIONAL, self.vector(words)))
+        self.whole = [(name, words[:2], len(words), self.vector(words)) for name, words in WHOLE_TERMS.items()]
 
     def vector(self, words: list[str]) -> dict[str, float]:
         v = {t: n * self.idf.get(t, self.rare) for t, n in Counter(words).items()}
         norm = math.sqrt(sum(x * x for x in v.values())) or 1.0
         return {t: x / norm for t, x in v.items()}
 
+    def cosine(self, words: list[str], wording: dict[str, float]) -> float:
+        return round(sum(x * wording.get(t, 0.0) for t, x in self.vector(words).items()), 9)
+
     def best(self, notices: list[str]) -> tuple[str | None, float]:
         """The closest licence over all notices and its cosine; of equal ones the first in the text.
 
-        A licence whose name or version is not in the notice is not considered.
+        Whole texts are compared from their opening words on. Of names and headers those are
+        considered whose name and version are in the notice and not negated.
         """
         found = []
         for k, words in enumerate(map(str.split, notices)):
             places = defaultdict(list)
             for i, w in enumerate(words):
                 places[w].append(i)
+            for name, opening, n, wording in self.whole:
+                for i in places.get(opening[0], ()):
+                    if words[i:i + 2] == opening:
+                        cosine = self.cosine(words[i:i + n], wording)
+                        if cosine >= WHOLE_COSINE:
+                            found.append((-cosine, k, i, name))
             for name, n, needed, wording in self.wordings:
                 if not all(t in places for t in needed):
                     continue
@@ -119,8 +191,9 @@ class Templates:
                 at = min((places[t] for t in needed), key=len)
                 for i in sorted({i for p in at for i in range(max(0, p - n + 1), p + 1)}):
                     if needed.issubset(window := words[i:i + n]):
-                        cosine = sum(x * wording.get(t, 0.0) for t, x in self.vector(window).items())
-                        found.append((-round(cosine, 9), k, i, name))
+                        first = next(j for j, w in enumerate(window, i) if w in needed)
+                        if not is_negated(words, first):
+                            found.append((-self.cosine(window, wording), k, i, name))
         score, _, _, name = min(found, default=(0.0, 0, 0, None))
         return name, -score
 

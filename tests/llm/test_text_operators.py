@@ -236,6 +236,21 @@ HEADERS = [
     ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"),
     ("Released under GPLv3", "GPL-3.0"),
     ("GNU General Public License", None),
+    ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("SPDX-License-Identifier: ISC", "ISC"),
+    ("SPDX-License-Identifier: 0BSD", "0BSD"),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+    ("GNU Library General Public License version 2", "LGPL-2.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or later.", "LGPL-2.1"),
+    ("This code is not released under the MIT license.", None),
+    ("It is no longer under the MIT license but under the Apache License, version 2.0.", "Apache-2.0"),
+    *[(f"Copyright (c) 2020, Ann Example\nAll rights reserved.\n\n{t}\n\nMore text of the file.", name)
+      for name, t in licenses.WHOLE_TEXTS.items()],
+    (licenses.WHOLE_TEXTS["BSD-2-Clause"].upper().replace("COPYRIGHT HOLDER", "REGENTS"), "BSD-2-Clause"),
+    (licenses.WHOLE_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example Limited"), "BSD-3-Clause"),
+    ("Permission is hereby granted to all members to enter the hall after ten, if the warden agrees in writing.", None),
     ("Copyright 2020, mit Dank an alle. See the license.", None),
 ]
 
