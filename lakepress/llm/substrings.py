@@ -5,7 +5,8 @@ else. Comparing all windows of a corpus would shuffle eight bytes for each of it
 bytes, so texts are first reduced to anchors: the smallest hashes of short runs,
 one of which lies in every window, at the same place in equal windows. Windows
 whose anchor occurs once are unique. Only the others are hashed and counted, in
-packs of texts that send each hash once, so that no passage is too common.
+packs of texts that send each hash once, so that no passage is too common. Windows
+count as equal if 96 bits of hashes agree. Long texts are hashed block by block.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from lakepress.session import read_table, run_folder, stage
 
 WINDOW = 200
 RUN = 64  # bytes hashed for an anchor
+BLOCK = 1 << 20  # windows hashed at once
 PACK_BYTES = 4_000_000
 BUCKET_BYTES = 8_000_000
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
@@ -70,16 +72,25 @@ def window_anchors(runs: np.ndarray) -> np.ndarray:
     return _sliding(np.minimum, runs, WINDOW - RUN + 1)
 
 
-def anchors(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct anchors of a text, and those of them that occur in it more than once."""
+def _blocks(text: str | None) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of a text with their places; each window starts in one of them and lies in it."""
     data = _bytes(text)
-    if len(data) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    runs, = HASHES.of(data, RUN)
-    # A run is an anchor if it is the smallest of any window that holds it.
-    edge = np.zeros(WINDOW - RUN, np.uint64)
-    best = _sliding(np.maximum, np.concatenate([edge, window_anchors(runs), edge]), WINDOW - RUN + 1)
-    own, n = np.unique(runs[runs == best], return_counts=True)
+    for at in range(0, len(data) - WINDOW + 1, BLOCK):
+        yield at, data[at:at + BLOCK + WINDOW - 1]
+
+
+def anchors(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct anchors of a text, and those of them that occur in it more than once.
+
+    An anchor where two blocks overlap can count twice; its windows are then compared for nothing.
+    """
+    found, edge = [np.zeros(0, np.uint64)], np.zeros(WINDOW - RUN, np.uint64)
+    for _, data in _blocks(text):
+        runs, = HASHES.of(data, RUN)
+        # A run is an anchor if it is the smallest of any window that holds it.
+        best = _sliding(np.maximum, np.concatenate([edge, window_anchors(runs), edge]), WINDOW - RUN + 1)
+        found.append(runs[runs == best])
+    own, n = np.unique(np.concatenate(found), return_counts=True)
     return own, own[n > 1]
 
 
@@ -95,56 +106,87 @@ def _anchors(texts: pa.Array) -> pa.Array:
          pa.array([b.view(np.int64) for _, b in found], kind)], ["all", "again"])
 
 
-def _open_windows(text: str, shared: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows whose anchor occurs elsewhere."""
-    runs, windows = HASHES.of(_bytes(text), RUN, WINDOW)
-    anchor = window_anchors(runs)
-    new = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])  # neighbours mostly share theirs
-    known = np.isin(anchor[new], np.array(shared, np.int64).view(np.uint64))
-    starts = np.flatnonzero(np.repeat(known, np.diff(new, append=len(anchor))))
-    return starts, windows[starts]
-
-
-def _pack_hashes(buckets: int):
-    """Per pack and bucket: each window hash once, those met twice in the pack apart."""
+# One window of a pack: its hash, a second one to confirm it, and whether the pack has it again.
+SENT = np.dtype([("hash", np.uint64), ("check", np.uint32), ("again", bool)])
+
+
+def _open_windows(text: str, shared: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per block: its place, and starts in it and ``SENT`` rows of the windows whose anchor occurs elsewhere."""
+    shared = np.array(shared, np.int64).view(np.uint64)
+    for at, data in _blocks(text):
+        runs, windows = HASHES.of(data, RUN, WINDOW)
+        anchor = window_anchors(runs)
+        new = np.concatenate([[0], np.flatnonzero(anchor[1:] != anchor[:-1]) + 1])  # neighbours mostly share theirs
+        starts = np.flatnonzero(np.repeat(np.isin(anchor[new], shared), np.diff(new, append=len(anchor))))
+        sent = np.zeros(len(starts), SENT)
+        sent["hash"] = windows[starts]
+        check = np.zeros(len(starts), np.uint64)
+        for k in (*range(0, WINDOW - RUN, RUN), WINDOW - RUN):  # these runs cover the window
+            check = check * np.uint64(BASE) + runs[starts + k]
+        sent["check"] = check >> np.uint64(32)
+        yield at, starts, sent
+
+
+def _by_bucket(pack: int, windows: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Each window of a pack once, in one row per bucket: a range of hashes."""
+    sent = np.concatenate(windows)
+    sent = sent[np.argsort(sent["hash"])]
+    new = np.concatenate([[True], sent["hash"][1:] != sent["hash"][:-1]])
+    again = np.diff(np.flatnonzero(new), append=len(sent)) > 1
+    sent = sent[new]
+    sent["again"] = again
+    bucket = (sent["hash"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = [0, *np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(sent)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[cuts[:-1]].astype(np.int64)), pa.array([pack] * (len(cuts) - 1), pa.int64()),
+         pa.array([sent[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())], ["group", "pack", "windows"])
+
+
+def _pack_windows(buckets: int):
+    """Windows of each pack by bucket; a pack may come in parts, which then count as packs of their own."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pack in _groups(batches):
-            hashes, n = np.unique(np.concatenate([
-                _open_windows(t.as_py(), s.as_py())[1]
-                for t, s in zip(pack.column("text"), pack.column("shared"))]), return_counts=True)
-            bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in parts], pa.int64()),
-                 pa.array([pack.column("group")[0].as_py()] * len(parts), pa.int64()),
-                 pa.array([hashes[p].tobytes() for _, p in parts], pa.binary()),
-                 pa.array([(n[p] > 1).tobytes() for _, p in parts], pa.binary())],
-                ["group", "pack", "hashes", "again"])
+            group, held, n = pack.column("group")[0].as_py(), [], 0
+            for text, shared in zip(pack.column("text"), pack.column("shared")):
+                for _, _, sent in _open_windows(text.as_py(), shared.as_py()):
+                    held.append(sent)
+                    n += len(sent)
+                    if n >= PACK_BYTES:
+                        yield _by_bucket(group, held, buckets)
+                        held, n = [], 0
+            if n:
+                yield _by_bucket(group, held, buckets)
     return emit
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket: which hashes of each pack occur twice or more in all."""
+    """Per bucket: hashes of the windows of each pack that occur twice or more in all."""
     for bucket in _groups(batches):
-        packs = [np.frombuffer(h, np.uint64) for h in bucket.column("hashes").to_pylist()]
-        again = np.frombuffer(b"".join(bucket.column("again").to_pylist()), bool)
-        values, place, n = np.unique(np.concatenate(packs), return_inverse=True, return_counts=True)
-        twice = n > 1
-        twice[place[again]] = True
+        packs = [np.frombuffer(w, SENT) for w in bucket.column("windows").to_pylist()]
+        sent = np.concatenate(packs)
+        order = np.lexsort((sent["check"], sent["hash"]))
+        hashes, checks = sent["hash"][order], sent["check"][order]
+        same = (hashes[1:] == hashes[:-1]) & (checks[1:] == checks[:-1])
+        twice = sent["again"].copy()
+        twice[order[1:][same]] = True
+        twice[order[:-1][same]] = True
         ends = np.cumsum([len(p) for p in packs])
-        found = [p[twice[place[e - len(p):e]]].tobytes() for p, e in zip(packs, ends)]
+        found = [p["hash"][twice[e - len(p):e]].tobytes() for p, e in zip(packs, ends)]
         yield pa.RecordBatch.from_arrays([bucket.column("pack").combine_chunks(), pa.array(found, pa.binary())],
                                          ["group", "repeated"])
 
 
-def _uncovered(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, int]:
-    """Which bytes no window at ``starts`` covers, and the number of covered runs."""
-    change = np.zeros(len(data) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + WINDOW, -1)
-    covered = np.cumsum(change[:-1]) > 0
+def _uncovered(text: str, shared: list[int], repeated: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which bytes no window with a hash in ``repeated`` (sorted) covers, and the number of covered runs."""
+    covered = np.zeros(len(_bytes(text)), bool)
+    for at, starts, sent in _open_windows(text, shared):
+        place = np.minimum(np.searchsorted(repeated, sent["hash"]), len(repeated) - 1)
+        starts = starts[repeated[place] == sent["hash"]]
+        if len(starts):
+            # Windows that touch or overlap make one stretch.
+            first = np.concatenate([[0], np.flatnonzero(np.diff(starts) > WINDOW) + 1])
+            for i, j in zip(starts[first], starts[np.append(first[1:], len(starts)) - 1]):
+                covered[at + i:at + j + WINDOW] = True
     return ~covered, int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
 
 
@@ -156,12 +198,11 @@ def _clean(texts: pa.Table, found: pa.Table) -> pa.Table:
     repeated = np.sort(np.frombuffer(b"".join(found.column("repeated").to_pylist()), np.uint64))
     rows = []
     for t, key, shared in zip(*[texts.column(c) for c in ("text", "text_key", "shared")]):
-        starts, hashes = _open_windows(t.as_py(), shared.as_py())
-        data = _bytes(t.as_py())
-        at = np.minimum(np.searchsorted(repeated, hashes), max(len(repeated) - 1, 0))
-        keep, spans = _uncovered(data, starts[repeated[at] == hashes] if len(repeated) else starts[:0])
+        if not len(repeated):
+            break
+        keep, spans = _uncovered(t.as_py(), shared.as_py(), repeated)
         if spans:
-            kept = data[keep].tobytes()
+            kept = _bytes(t.as_py())[keep].tobytes()
             rows.append({"text_key": key.as_py(), "n_removed": int((~keep).sum()), "n_spans": spans,
                          "kept_sha256": sha256(kept).hexdigest(), "kept": kept})
     return pa.Table.from_pylist(rows, pa.schema([
@@ -192,14 +233,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.first("n").alias("n"))
     marked = stage(marked.join(copies, "text_key"), f"{folder}/marked")
     size = marked.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    packs, buckets = int(size // PACK_BYTES + 1), int(size * 8 // BUCKET_BYTES + 1)
+    packs, buckets = int(size // PACK_BYTES + 1), int(size * SENT.itemsize // BUCKET_BYTES + 1)
     texts = stage(_in_groups(
         docs.select(text_key(F.col("text")).alias("text_key"), "text")
         .join(marked.drop("n", "copies"), "text_key").dropDuplicates(["text_key"])
         .withColumn("group", F.pmod(F.xxhash64("text_key"), F.lit(packs)))), f"{folder}/texts")
-    sent = StructType().add("group", LongType()).add("pack", LongType()).add(
-        "hashes", BinaryType()).add("again", BinaryType())
-    found = _in_groups(_in_groups(texts).mapInArrow(_pack_hashes(buckets), sent)).mapInArrow(
+    sent = StructType().add("group", LongType()).add("pack", LongType()).add("windows", BinaryType())
+    found = _in_groups(texts.mapInArrow(_pack_windows(buckets), sent)).mapInArrow(
         _repeated, StructType().add("group", LongType()).add("repeated", BinaryType()))
     cleaned = texts.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(_clean, CLEANED)
     whole = copies.where("copies > 1").select(

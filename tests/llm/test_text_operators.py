@@ -67,6 +67,17 @@ def test_repeated_passages_equal_a_scan_of_all_windows(spark, root, texts):
     assert ordered(substrings.unrepeated_text(spark, root).collect()) == ordered(want)
 
 
+def test_repeated_passages_of_texts_longer_than_a_block(spark):
+    rng, size = random.Random(6), substrings.BLOCK
+    noise, passage = f"{rng.getrandbits(4 * (2 * size + 900)):x}", prose(7, 100)
+    at = size - len(passage) // 2
+    long = f"{noise[:at]}<{passage}>{noise[at:2 * size]}[{passage}]"
+    docs = spark.createDataFrame([(long,), (noise[-700:] + "!",), (noise[-700:],), ("é" * 99 + "x",)], "text string")
+    found = [(r.n_removed, r.n_spans, len(r.kept)) for r in substrings.repeated_passages(docs).collect()]
+    gone = 2 * len(passage.encode())
+    assert sorted(found) == [(700, 1, 0), (700, 1, 1), (gone, 2, len(long.encode()) - gone)]
+
+
 def test_contamination_equals_a_lookup_of_every_window(spark, root):
     rows = {r.doc_id: r for r in contamination.contaminated_documents(spark, root).collect()}
     assert (rows[4].n_hit, rows[4].n_items) == (60, 1) and rows[5].n_hit == 60
