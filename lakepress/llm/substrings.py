@@ -6,7 +6,7 @@ bytes, so texts are first reduced to anchors: the smallest hashes of short runs,
 one of which lies in every window, at the same place in equal windows. Windows
 whose anchor occurs once are unique. Only the others are hashed and counted, in
 packs of texts that send each hash once, so that no passage is too common. Windows
-count as equal if 96 bits of hashes agree. Long texts are hashed block by block.
+count as equal if 80 bits of hashes agree. Long texts are hashed block by block.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
 from lakepress.llm.contamination import text_key
-from lakepress.llm.near_duplicates import _groups, _in_groups, _mix
+from lakepress.llm.near_duplicates import SLOTS, _groups, _in_groups, _mix
 from lakepress.session import read_table, run_folder, stage
 
 WINDOW = 200
@@ -107,7 +107,16 @@ def _anchors(texts: pa.Array) -> pa.Array:
 
 
 # One window of a pack: its hash, a second one to confirm it, and whether the pack has it again.
-SENT = np.dtype([("hash", np.uint64), ("check", np.uint32), ("again", bool)])
+SENT = np.dtype([("hash", np.uint64), ("check", np.uint16), ("again", bool)])
+
+
+def _to_planes(rows: np.ndarray) -> bytes:
+    """The first bytes of all rows, then the second ones, and so on: sorted hashes are smaller to move that way."""
+    return rows.view(np.uint8).reshape(-1, rows.dtype.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _open_windows(text: str, shared: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -123,7 +132,7 @@ def _open_windows(text: str, shared: list[int]) -> Iterator[tuple[int, np.ndarra
         check = np.zeros(len(starts), np.uint64)
         for k in (*range(0, WINDOW - RUN, RUN), WINDOW - RUN):  # these runs cover the window
             check = check * np.uint64(BASE) + runs[starts + k]
-        sent["check"] = check >> np.uint64(32)
+        sent["check"] = check >> np.uint64(48)
         yield at, starts, sent
 
 
@@ -139,7 +148,7 @@ def _by_bucket(pack: int, windows: list[np.ndarray], buckets: int) -> pa.RecordB
     cuts = [0, *np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, len(sent)]
     return pa.RecordBatch.from_arrays(
         [pa.array(bucket[cuts[:-1]].astype(np.int64)), pa.array([pack] * (len(cuts) - 1), pa.int64()),
-         pa.array([sent[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())], ["group", "pack", "windows"])
+         pa.array([_to_planes(sent[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary())], ["group", "pack", "windows"])
 
 
 def _pack_windows(buckets: int):
@@ -162,7 +171,7 @@ def _pack_windows(buckets: int):
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket: hashes of the windows of each pack that occur twice or more in all."""
     for bucket in _groups(batches):
-        packs = [np.frombuffer(w, SENT) for w in bucket.column("windows").to_pylist()]
+        packs = [_from_planes(w, SENT) for w in bucket.column("windows").to_pylist()]
         sent = np.concatenate(packs)
         order = np.lexsort((sent["check"], sent["hash"]))
         hashes, checks = sent["hash"][order], sent["check"][order]
@@ -171,7 +180,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice[order[1:][same]] = True
         twice[order[:-1][same]] = True
         ends = np.cumsum([len(p) for p in packs])
-        found = [p["hash"][twice[e - len(p):e]].tobytes() for p, e in zip(packs, ends)]
+        found = [_to_planes(p["hash"][twice[e - len(p):e]]) for p, e in zip(packs, ends)]
         yield pa.RecordBatch.from_arrays([bucket.column("pack").combine_chunks(), pa.array(found, pa.binary())],
                                          ["group", "repeated"])
 
@@ -195,7 +204,8 @@ CLEANED = (StructType().add("text_key", BinaryType()).add("n_removed", LongType(
 
 
 def _clean(texts: pa.Table, found: pa.Table) -> pa.Table:
-    repeated = np.sort(np.frombuffer(b"".join(found.column("repeated").to_pylist()), np.uint64))
+    repeated = np.sort(np.concatenate([np.zeros(0, np.uint64)] + [
+        _from_planes(h.as_py(), np.dtype(np.uint64)) for h in found.column("repeated")]))
     rows = []
     for t, key, shared in zip(*[texts.column(c) for c in ("text", "text_key", "shared")]):
         if not len(repeated):
@@ -234,9 +244,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     marked = stage(marked.join(copies, "text_key"), f"{folder}/marked")
     size = marked.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     packs, buckets = int(size // PACK_BYTES + 1), int(size * SENT.itemsize // BUCKET_BYTES + 1)
+    # Texts that share no anchor are left out before any text is moved: their keys fall
+    # outside the slots of the others, of which there are at most SLOTS.
+    slot = F.pmod(F.xxhash64("text_key"), F.lit(SLOTS)).alias("slot")
     texts = stage(_in_groups(
-        docs.select(text_key(F.col("text")).alias("text_key"), "text")
-        .join(marked.drop("n", "copies"), "text_key").dropDuplicates(["text_key"])
+        docs.select(text_key(F.col("text")).alias("text_key"), "text").select("*", slot)
+        .join(F.broadcast(marked.select(slot).distinct()), "slot", "left_semi").drop("slot")
+        .dropDuplicates(["text_key"]).join(marked.drop("n", "copies"), "text_key")
         .withColumn("group", F.pmod(F.xxhash64("text_key"), F.lit(packs)))), f"{folder}/texts")
     sent = StructType().add("group", LongType()).add("pack", LongType()).add("windows", BinaryType())
     found = _in_groups(texts.mapInArrow(_pack_windows(buckets), sent)).mapInArrow(
