@@ -5,8 +5,9 @@ text then has at least T shingles in common with any text it is linked to. The s
 for such texts merges the short inverted lists of its shingles, which leaves few
 candidates, and looks these up in the long lists by binary search (DivideSkip).
 
-Texts are dealt to searches by twenty min-hashes: texts with one in common form a
-group. First every text of a group is held against the group's first one, which joins
+Texts are dealt to searches by bands of up to three min-hashes: texts that agree in a
+whole band form a group. Texts that only share a common passage seldom do, so groups
+don't fill up with unrelated texts as a collection grows. First every text of a group is held against the group's first one, which joins
 most near copies. Only groups whose texts are then still apart are searched whole, and
 there only for links between texts that aren't joined yet. Groups of any size are split
 by the shingles they hold: what is already joined is spread over the searches, and the
@@ -30,30 +31,44 @@ from lakepress.llm.contamination import text_key
 from lakepress.llm.near_duplicates import shingles
 from lakepress.session import read_table, run_folder, stage
 
-MIN_HASHES = 20  # a pair of similarity 0.8 has none in common once in 10**14 times
+BANDS = 32
+BAND_HASHES = 3  # at most
+MISSED = 1e-9  # chance that a linked pair has no band in common, at most (10**-10 at similarity 0.8)
 SEARCH_SHINGLES = 3_000_000  # shingles of the texts in one search, about
 
 _random = np.random.default_rng(77)
-FACTORS = _random.integers(1, 2**62, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = _random.integers(1, 2**62, BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SKETCH = (StructType().add("n_shingles", LongType()).add("set_key", BinaryType())
-          .add("hashes", ArrayType(LongType())))
+          .add("bands", ArrayType(LongType())))
 EDGE = StructType().add("a", BinaryType()).add("b", BinaryType())
 
 
-def _sketches(texts: pa.Array, size: int) -> pa.StructArray:
-    counts, keys, hashes = [], [], []
+def band_hashes(percent: int) -> int:
+    """Min-hashes in a band: as many as still find pairs of similarity ``percent``, or one."""
+    fits = [n for n in range(2, BAND_HASHES + 1) if (1 - (percent / 100) ** n) ** BANDS <= MISSED]
+    return max(fits, default=1)
+
+
+def _bands(s: np.ndarray, width: int) -> np.ndarray:
+    """One number for each band of ``width`` min-hashes of the shingles ``s``."""
+    factors = FACTORS[:BANDS * width, None]
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
+    for i in range(0, len(s), 1000):
+        least = np.minimum(least, (factors * s[i:i + 1000]).min(axis=1))
+    return (least.reshape(BANDS, width) * FACTORS[:width]).sum(axis=1, dtype=np.uint64)
+
+
+def _sketches(texts: pa.Array, size: int, width: int) -> pa.StructArray:
+    counts, keys, bands = [], [], []
     for text in texts:
         s = shingles(text.as_py(), size)
-        least = np.full(MIN_HASHES, np.iinfo(np.uint64).max)
-        for i in range(0, len(s), 4000):
-            least = np.minimum(least, (s[i:i + 4000, None] * FACTORS).min(axis=0))
         counts.append(len(s))
         keys.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-        hashes.append(least.view(np.int64) if len(s) else None)
+        bands.append(_bands(s, width).view(np.int64) if len(s) else None)
     return pa.StructArray.from_arrays(
-        [pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
-        ["n_shingles", "set_key", "hashes"])
+        [pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+        ["n_shingles", "set_key", "bands"])
 
 
 class InvertedLists:
@@ -165,17 +180,17 @@ def linked_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     through others. Ids and other columns may be null, repeated or of any name but these.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "overlap-join")
-    sketch = F.arrow_udf(lambda texts: _sketches(texts, shingle_words), SKETCH)
+    sketch = F.arrow_udf(lambda texts: _sketches(texts, shingle_words, band_hashes(percent)), SKETCH)
     others = [c for c in docs.columns if c not in ("text", "n_shingles", "component")]
     rows = stage(docs.select(F.struct(*others).alias("_row"), text_key(F.col("text")).alias("text_key"),
                              sketch("text").alias("_s")).select("_row", "text_key", "_s.*"), f"{folder}/rows")
     sets = stage(rows.where("set_key is not null").groupBy("set_key").agg(
-        F.first("hashes").alias("hashes"), F.first("n_shingles").alias("n_shingles"),
+        F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles"),
         F.min("text_key").alias("text_key")), f"{folder}/sets")
-    hashes = sets.select("set_key", "n_shingles", F.posexplode("hashes").alias("i", "h")).select(
+    bands = sets.select("set_key", "n_shingles", F.posexplode("bands").alias("i", "h")).select(
         F.xxhash64("i", "h").alias("group"), "set_key", "n_shingles")
-    heads = hashes.groupBy("group").agg(F.min("set_key").alias("head"), F.max("set_key").alias("_last"))
-    groups = stage(hashes.join(heads.where("head != _last").drop("_last"), "group"), f"{folder}/groups")
+    heads = bands.groupBy("group").agg(F.min("set_key").alias("head"), F.max("set_key").alias("_last"))
+    groups = stage(bands.join(heads.where("head != _last").drop("_last"), "group"), f"{folder}/groups")
     wanted = sets.join(groups.select("set_key").distinct(), "set_key", "left_semi").select("set_key", "text_key")
     texts = stage(docs.select(text_key(F.col("text")).alias("text_key"), "text").join(wanted, "text_key")
                   .dropDuplicates(["set_key"]).select("set_key", "text"), f"{folder}/texts")

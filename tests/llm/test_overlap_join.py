@@ -52,3 +52,25 @@ def test_components_equal_all_pairs(spark, monkeypatch, limit):
 
 def test_components_of_an_empty_table(spark):
     assert overlap_join.linked_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_with_a_common_passage_are_not_grouped(spark, monkeypatch):
+    rng, grouped, stage = random.Random(5), [], overlap_join.stage
+    passage = [f"p{i}" for i in range(20)]
+    texts = [" ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(150)]) for _ in range(300)]
+
+    def counting(df, path):
+        stored = stage(df, path)
+        if path.endswith("/groups"):
+            grouped.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(overlap_join, "stage", counting)
+    linked = overlap_join.linked_texts(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))
+    assert linked.select("component").distinct().count() == 300
+    assert grouped[0] < 100
+
+
+@pytest.mark.parametrize("percent, hashes", [(80, 3), (70, 2), (50, 1), (20, 1)])
+def test_bands_are_short_enough_to_find_every_link(percent, hashes):
+    assert overlap_join.band_hashes(percent) == hashes
