@@ -1,10 +1,10 @@
 """Data-quality, duplicate and version queries over the raw sales records.
 
-All of them are two-level aggregations: rows first collapse on their full
-content or key with a map-side partial aggregate, then a much smaller second
-aggregate works on the distinct values. A hot key (one order id or one copied
-record holding a large share of the table) is therefore combined inside each
-map task before anything is shuffled.
+Counts are two-level aggregations: rows first collapse on their content or key with a
+map-side partial aggregate, then a much smaller second aggregate works on the distinct
+values. Queries that need whole rows per order id first bring the rows of an id together:
+most ids occur once, so there is nothing to combine before, and tasks then sort
+shares of bounded size instead of whole scans.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def conflicting_order_ids(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = records(spark, root).withColumn("oid", typed_id("order_id")) \
         .where(F.col("oid").isNotNull())
-    versions = raw.groupBy("oid", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    versions = raw.select("oid", *RAW_FIELDS).repartition("oid").groupBy("oid", *RAW_FIELDS).agg(F.count(F.lit(1)).alias("n"))
     aggs = [F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
     for f in RAW_FIELDS:
         differs = (F.min(f) != F.max(f)) | ((F.count(f) > 0) & (F.count(f) < F.count(F.lit(1))))
