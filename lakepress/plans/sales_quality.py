@@ -17,7 +17,7 @@ from lakepress.functions.typing import (
     RAW_FIELDS, TEXT_FIELDS, typed_date, typed_id, typed_money, typed_units,
 )
 from lakepress.plans.sales_reports import sales_view
-from lakepress.session import read_table
+from lakepress.session import join_small, read_table, run_folder, stage
 
 # Row-hash encoding of a record: fields joined by the unit separator, null as NUL.
 FIELD_SEPARATOR = "\u001f"
@@ -189,11 +189,18 @@ def sample_orders_per_country(spark: SparkSession, root: str, k: int = 100,
     """Up to k distinct rows per country stratum, each row equally likely.
 
     Rows are ordered by a seeded hash of their (file, line) key, which makes the
-    sample repeatable for a seed. The rank filter is planned as a window group
-    limit, so each map task forwards at most k rows per stratum to the shuffle.
+    sample repeatable for a seed. Each stratum's hashes are dealt to buckets: the least
+    ones of k buckets belong to k different rows, so the sample lies up to the greatest of
+    them. Only the few rows up to there are sorted; a stratum with fewer buckets is kept whole.
     """
-    raw = records(spark, root)
-    key = F.xxhash64(F.lit(seed), F.col("source_file"), F.col("line_no"))
-    w = Window.partitionBy(partition_value()).orderBy(key, "source_file", "line_no")
-    picked = raw.withColumn("rk", F.dense_rank().over(w)).where(F.col("rk") <= k)
+    raw = records(spark, root).withColumn("_stratum", partition_value()).withColumn(
+        "_key", F.xxhash64(F.lit(seed), F.col("source_file"), F.col("line_no")))
+    least = raw.groupBy("_stratum", F.pmod("_key", F.lit(8 * k)).alias("bucket")).agg(F.min("_key").alias("least"))
+    order = Window.partitionBy("_stratum").orderBy("least")
+    limits = stage(least.withColumn("n", F.row_number().over(order)).where(F.col("n") == k).select(
+        F.col("_stratum").alias("_limited"), F.col("least").alias("_limit")), f"{run_folder(spark, 'sample')}/limits")
+    near = join_small(raw, limits, raw["_stratum"].eqNullSafe(limits["_limited"]), "left").where(
+        F.col("_limit").isNull() | (F.col("_key") <= F.col("_limit")))
+    w = Window.partitionBy("_stratum").orderBy("_key", "source_file", "line_no")
+    picked = near.withColumn("rk", F.dense_rank().over(w)).where(F.col("rk") <= k)
     return picked.dropDuplicates(["source_file", "line_no"]).select(*SALES_COLUMNS)

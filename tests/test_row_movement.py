@@ -33,3 +33,13 @@ def plan(df) -> str:
 
 def test_conflicts_move_rows_once(spark, root):
     assert plan(sales_quality.conflicting_order_ids(spark, root)).count("Exchange") == 1
+
+
+def test_sample_sorts_only_rows_near_the_limit(spark, root):
+    sample = sales_quality.sample_orders_per_country(spark, root, k=20)
+    assert "_limit" in plan(sample)
+    raw = spark.read.parquet(f"{root}/order_records.parquet").select(
+        F.when(F.col("country") != "", F.col("country")), F.xxhash64(F.lit(42), "source_file", "line_no"),
+        "source_file", "line_no").distinct().collect()
+    want = {r[2:] for c in {r[0] for r in raw} for r in sorted((r[1:] for r in raw if r[0] == c))[:20] for r in [(c, *r)]}
+    assert sorted(map(tuple, sample.select("source_file", "line_no").collect())) == sorted(want)
