@@ -115,12 +115,12 @@ def conflicting_order_ids(spark: SparkSession, root: str) -> DataFrame:
 def latest_versions(sales: DataFrame) -> DataFrame:
     """One row per order id: the version with the greatest (file time, file, line).
 
-    A hash aggregate of ``max(struct)`` keeps one candidate per id and map task,
-    so a much-corrected order id never lands whole in a single sort.
+    The rows of an id are brought together once; the versions are then compared where
+    they lie, in shares that a task can sort in memory.
     """
     rest = [c for c in VERSION_COLUMNS if c not in ("order_id", "file_modified_at",
                                                     "source_file", "line_no")]
-    best = sales.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    best = sales.where(F.col("order_id").isNotNull()).repartition("order_id").groupBy("order_id").agg(
         F.max(F.struct("file_modified_at", "source_file", "line_no", *rest)).alias("v"))
     return best.select("order_id", *(F.col(f"v.{c}").alias(c) for c in VERSION_COLUMNS[1:]))
 

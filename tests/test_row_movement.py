@@ -35,6 +35,11 @@ def test_conflicts_move_rows_once(spark, root):
     assert plan(sales_quality.conflicting_order_ids(spark, root)).count("Exchange") == 1
 
 
+def test_versions_are_sorted_only_after_rows_have_moved(spark, root):
+    moved = plan(sales_quality.latest_order_versions(spark, root)).split("Exchange")
+    assert len(moved) == 2 and "Aggregate" in moved[0] and "Sort" not in moved[1]
+
+
 def test_sample_sorts_only_rows_near_the_limit(spark, root):
     sample = sales_quality.sample_orders_per_country(spark, root, k=20)
     assert "_limit" in plan(sample)
