@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from lakepress.session import read_table, run_folder, stage
 
 TABLE = "sale_lake.partitions"
 KEY = "country"
+SHARE_ROWS = 5_000_000  # a reload deals each country to one more task per so many rows of input, up to 16
 CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
@@ -81,21 +83,25 @@ def full_reload(spark: SparkSession, root: str) -> DataFrame:
     """Load the whole input twice per mode; table size after each run.
 
     Each size is stored right after its run, before the next run replaces or
-    extends the files it was counted from.
+    extends the files it was counted from. The rows of a country are brought into a few
+    tasks once, and every run writes all rows from there.
     """
     run = run_folder(spark, "reload")
     src = records(spark, root)
+    share = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(min(16, 1 + src.count() // SHARE_ROWS)))
+    src = src.repartition(KEY, share).persist(StorageLevel.DISK_ONLY)
     parts = []
     for mode in ("overwrite", "append"):
         path = f"{run}/{mode}"
         for attempt in (1, 2):
-            sinks.write_partitioned(src, path, [KEY], mode=mode)
+            sinks.write_partitioned(src, path, [KEY], mode=mode, clustered=True)
             n = spark.read.schema(sinks.as_table_schema(src.schema, [KEY])).parquet(path) \
                 .select(F.lit(mode).alias("mode"), F.lit(attempt).alias("run")) \
                 .groupBy("mode", "run").count()
             parts.append(stage(n.select("mode", F.col("run").cast("int"),
                                         F.col("count").alias("n_rows")),
                                f"{run}/sizes/{mode}-{attempt}"))
+    src.unpersist()
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

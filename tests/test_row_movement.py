@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakepress.functions.typing import RAW_FIELDS
-from lakepress.plans import sales_quality
+from lakepress.operators import sinks
+from lakepress.plans import sales_quality, table_jobs
 
 DAY = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -48,3 +49,16 @@ def test_sample_sorts_only_rows_near_the_limit(spark, root):
         "source_file", "line_no").distinct().collect()
     want = {r[2:] for c in {r[0] for r in raw} for r in sorted((r[1:] for r in raw if r[0] == c))[:20] for r in [(c, *r)]}
     assert sorted(map(tuple, sample.select("source_file", "line_no").collect())) == sorted(want)
+
+
+def test_reload_moves_the_input_once(spark, root, monkeypatch):
+    kept, write = [], sinks.write_partitioned
+
+    def watching(df, *args, **options):
+        kept.append(df.storageLevel.useDisk)
+        write(df, *args, **options)
+
+    monkeypatch.setattr(sinks, "write_partitioned", watching)
+    sizes = table_jobs.full_reload(spark, root).orderBy("mode", "run").collect()
+    assert [r.n_rows for r in sizes] == [1080, 2160, 1080, 1080]
+    assert kept == [True] * 4
