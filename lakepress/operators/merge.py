@@ -7,7 +7,8 @@ swapped in partition by partition, which leaves every other partition's files
 untouched. A merge that was cut short during the swap is finished from the stored
 contents when it is called again with the same work folder, so no row is lost.
 
-The batch is computed once. Of the target, only key, version and partition are
+The batch is computed once, and its rows are compared where they lie if they are already
+together by the key. Of the target, only key, version and partition are
 read in full; all columns are read for the touched partitions alone.
 """
 
@@ -56,10 +57,9 @@ def merge_into_partitioned(spark: SparkSession, target_path: str, batch: DataFra
         attempt = f"{work}/{uuid.uuid4().hex[:8]}"
         target = read()
         version = F.struct(*VERSION)
-        new = stage(batch.withColumn(partition, partition_value(partition)), f"{attempt}/batch")
-        old = (target.select(F.col(key).alias("_k"), version.alias("_old_version"),
-                             F.col(partition).alias("_old_partition"))
-               .join(new.select(F.col(key).alias("_k")), "_k", "left_semi"))
+        new = batch.withColumn(partition, partition_value(partition))
+        old = target.select(F.col(key).alias("_k"), version.alias("_old_version"),
+                            F.col(partition).alias("_old_partition"))
         changes = stage(
             new.join(old, new[key] == old["_k"], "left")
             .where(F.col("_old_version").isNull() | (version > F.col("_old_version")))

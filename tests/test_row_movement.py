@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakepress.functions.typing import RAW_FIELDS
+from lakepress.functions.typing import RAW_FIELDS, typed_columns
 from lakepress.operators import sinks
+from lakepress.operators.merge import merge_into_partitioned
 from lakepress.plans import sales_quality, table_jobs
 
 DAY = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -62,3 +64,13 @@ def test_reload_moves_the_input_once(spark, root, monkeypatch):
     sizes = table_jobs.full_reload(spark, root).orderBy("mode", "run").collect()
     assert [r.n_rows for r in sizes] == [1080, 2160, 1080, 1080]
     assert kept == [True] * 4
+
+
+def test_merge_stores_no_copy_of_the_batch(spark, root, tmp_path):
+    rows = spark.read.parquet(f"{root}/order_records.parquet").select(
+        "source_file", "line_no", *typed_columns(), "file_modified_at")
+    sinks.write_partitioned(sales_quality.latest_versions(rows.where("line_no < 450")), f"{tmp_path}/t", ["country"])
+    merged = merge_into_partitioned(spark, f"{tmp_path}/t", sales_quality.latest_versions(rows.where("line_no >= 450")),
+                                    "order_id", "country", f"{tmp_path}/work")
+    assert merged.count() == 90
+    assert {p.rsplit("/", 1)[1] for p in glob.glob(f"{tmp_path}/work/*/*")} == {"changes", "touched", "contents"}
