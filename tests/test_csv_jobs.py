@@ -38,6 +38,12 @@ def test_read_by_name_matches_reference(spark, root, files):
     assert got == sorted(want)
 
 
+def test_names_are_looked_up_once_per_file(spark, root):
+    records = CJ.csv_tokens(spark, root, "lookup_check").by_name(["country", "revenue"])
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" in plan and "array_position" not in plan.split("Join")[0]
+
+
 def test_rejects_and_ledger(spark, root, files):
     rejects = {(r.path, r.record_no): (r.reason, r.n_fields)
                for r in CJ.csv_rejects(spark, root).collect()}
