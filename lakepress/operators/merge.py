@@ -2,9 +2,9 @@
 
 Rows are matched on a key; a batch row wins when its version (file time, file,
 line) is greater. Only partitions that gain, lose or change a row are
-rewritten. Their new contents are first stored whole in a work folder and then
-swapped in partition by partition, which leaves every other partition's files
-untouched. A merge that was cut short during the swap is finished from the stored
+rewritten. Their new contents are first stored whole in a work folder, laid out as the
+table is. Then each partition's folder takes the place of the old one, so rows are written
+once and every other partition's files stay untouched; the old folders are kept in the work folder. A merge that was cut short during the swap is finished from the stored
 contents when it is called again with the same work folder, so no row is lost.
 
 The batch is computed once, and its rows are compared where they lie if they are already
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from lakepress.functions.text import partition_value
 from lakepress.operators.sinks import as_table_schema
-from lakepress.session import stage
+from lakepress.session import join_small, stage
 
 VERSION = ("file_modified_at", "source_file", "line_no")
+# Up to so many replaced keys are sent to all tasks; rows that stay then need not move to meet them.
+KEYS_TO_ALL_TASKS = 5_000_000
 
 
 def _complete_attempt(spark: SparkSession, work: str) -> str | None:
@@ -71,26 +73,47 @@ def merge_into_partitioned(spark: SparkSession, target_path: str, batch: DataFra
         values = [r[0] for r in touched.collect()]  # one per partition
         if not values:
             return target.select(*columns)
-        kept = _in_partitions(target, partition, values).join(
-            changes.where("_k IS NOT NULL").select(F.col("_k").alias(key)), key, "left_anti")
-        stage(kept.select(*schema.fieldNames()).unionByName(changes.select(*schema.fieldNames())),
-              f"{attempt}/contents")
+        kept = join_small(
+            _in_partitions(target, partition, values),
+            changes.where("_k IS NOT NULL").select(F.col("_k").alias(key)), key, "left_anti", KEYS_TO_ALL_TASKS)
+        (kept.select(*schema.fieldNames()).unionByName(changes.select(*schema.fieldNames()))
+            .hint("rebalance", partition).write.mode("error").partitionBy(partition).parquet(f"{attempt}/contents"))
     _swap_in(spark, read(), attempt, target_path, partition)
     return read().select(*columns)
 
 
 def _swap_in(spark: SparkSession, target: DataFrame, attempt: str, target_path: str,
              partition: str) -> None:
-    """Put the stored contents of all touched partitions in the place of the old ones."""
-    contents = spark.read.schema(target.schema).parquet(f"{attempt}/contents")
-    touched = spark.read.parquet(f"{attempt}/touched")
-    filled = contents.select(F.col(partition).alias("_p")).distinct()
-    emptied = [r[0] for r in touched.join(
-        filled, touched[partition].eqNullSafe(filled["_p"]), "left_anti").collect()]
-    (contents.hint("rebalance", partition).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(target_path))
-    if emptied:
-        folder = F.regexp_replace("_metadata.file_path", r"/[^/]*$", "")
-        nothing = contents.drop(partition).where("false")
-        for row in _in_partitions(target, partition, emptied).select(folder).distinct().collect():
-            nothing.write.mode("overwrite").parquet(unquote(row[0]))  # Spark reports paths as URLs
+    """Put the stored folders of all touched partitions in the place of the old ones.
+
+    What has been moved is no longer among the stored contents, so a swap that was cut
+    short goes on where it stopped, and one that was finished does nothing.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    contents = path(f"{attempt}/contents")
+    replaced = path(contents, "_replaced")
+    fs = contents.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def stored() -> set[str]:
+        return {s.getPath().getName() for s in fs.listStatus(contents) if s.isDirectory()} - {"_replaced"}
+
+    def move(source, destination) -> None:
+        if not fs.rename(source, destination):
+            raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+
+    if not fs.exists(replaced):
+        touched = spark.read.parquet(f"{attempt}/touched")
+        filled = spark.read.schema(target.schema).parquet(contents.toString()).select(F.col(partition).alias("_p")).distinct()
+        emptied = [r[0] for r in touched.join(
+            filled, touched[partition].eqNullSafe(filled["_p"]), "left_anti").collect()]
+        if emptied:
+            files = _in_partitions(target, partition, emptied).select("_metadata.file_path").distinct().collect()
+            nothing = spark.createDataFrame([], target.drop(partition).schema)
+            for name in {unquote(r[0]).split("/")[-2] for r in files}:  # Spark reports paths as URLs
+                nothing.write.mode("overwrite").parquet(f"{attempt}/contents/{name}")
+        fs.mkdirs(replaced)
+    for name in sorted(stored()):
+        current = path(path(target_path), name)
+        if fs.exists(current):
+            move(current, path(replaced, name))
+        move(path(contents, name), current)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 
@@ -119,3 +120,25 @@ def test_merge_cut_short_is_finished_from_its_stored_contents(spark, tmp_path, m
             merge.merge_into_partitioned(spark, target, batch, "order_id", "country", work)
     got = merge.merge_into_partitioned(spark, target, batch, "order_id", "country", work)
     assert sorted((r.order_id, r.country) for r in got.collect()) == [("1", "Chad"), ("2", "Peru"), ("3", "Chad")]
+
+
+def test_swap_cut_short_between_two_partitions_goes_on_where_it_stopped(spark, tmp_path):
+    from lakepress.operators import merge
+
+    schema = "order_id string, country string, units int, file_modified_at timestamp, source_file string, line_no int"
+    target, work = str(tmp_path / "orders"), str(tmp_path / "work")
+    spark.createDataFrame([order("1", "Peru", 1), order("2", "Fiji", 1)], schema).write.partitionBy("country").parquet(target)
+
+    def merged(rows, folder):
+        got = merge.merge_into_partitioned(spark, target, spark.createDataFrame(rows, schema), "order_id", "country", folder)
+        return sorted((r.order_id, r.country, r.units) for r in got.collect())
+
+    first, second = [order("1", "Peru", 2, 5), order("2", "Fiji", 2, 5)], [order("1", "Peru", 3, 9)]
+    done = [("1", "Peru", 5), ("2", "Fiji", 5)]
+    assert merged(first, work) == done
+    # As if the merge had stopped with the old rows of one country gone and the new ones not yet moved.
+    contents, = glob.glob(f"{work}/*/contents")
+    shutil.move(f"{target}/country=Peru", f"{contents}/country=Peru")
+    assert merged(first, work) == done
+    assert merged(second, f"{work}-2") == [("1", "Peru", 9), ("2", "Fiji", 5)]
+    assert merged(first, work) == [("1", "Peru", 9), ("2", "Fiji", 5)]  # a late replay takes nothing back
